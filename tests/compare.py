@@ -76,4 +76,4 @@ def assert_same(spark_df, expected: pd.DataFrame, key: list[str] | None = None,
     rows_e.sort(key=sort_key)
     for rg, re_ in zip(rows_g, rows_e):
         for c, a, b in zip(cols, rg, re_):
-            assert _close(a, b, tol), f"column {c}: {a!r} != {b!r} in row {rg} vs {re_}"
+            assert _close(a, b, tol), f"column {c}: {str(a)[:300]} != {str(b)[:300]} at key {[rg[i] for i in idx]}"

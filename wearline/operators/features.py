@@ -74,9 +74,13 @@ def degradation_index(rows: DataFrame, sensors: list[str] | None = None, keys: l
     """
     sensors = sensors or INFORMATIVE_SENSORS
     keys = keys or MACHINE
+    # A constant sensor has mean exactly its value and spread exactly 0; summation noise
+    # in avg/stddev would otherwise be amplified by the 1e-8 denominator.
+    flat = {s: F.min(s) == F.max(s) for s in sensors}
     stats = rows.groupBy(*keys).agg(
-        *[F.avg(s).alias(f"_m_{s}") for s in sensors],
-        *[F.stddev_samp(s).alias(f"_s_{s}") for s in sensors])
+        *[F.when(flat[s], F.min(s)).otherwise(F.avg(s)).alias(f"_m_{s}") for s in sensors],
+        *[F.when(flat[s] & (F.count(s) > 1), F.lit(0.0)).otherwise(F.stddev_samp(s)).alias(f"_s_{s}")
+          for s in sensors])
     terms = [F.abs(F.col(s) - F.col(f"_m_{s}")) / (F.col(f"_s_{s}") + F.lit(1e-8)) for s in sensors]
     joined = rows.join(stats, keys, "left")
     return joined.withColumn(name, mean_abs_z(terms)).drop(*[c for c in stats.columns if c.startswith("_")])

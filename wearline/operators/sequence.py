@@ -24,24 +24,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from ..schema import MACHINE
+from ..functions.numeric import nans_to_nulls
+from ..schema import CYCLE_KEY, MACHINE, SENSORS, SETTINGS
 
 BUCKET_CYCLES = 4096
 CHUNK_ROWS = 8192
 
 
+def bucket_of(order: str, bucket_cycles: int = BUCKET_CYCLES):
+    return F.floor(F.col(order) / F.lit(bucket_cycles)).cast("long")
+
+
 def with_positions(df: DataFrame, keys: list[str] | None = None, order: str = "cycle",
-                   bucket_cycles: int = BUCKET_CYCLES) -> DataFrame:
+                   bucket_cycles: int = BUCKET_CYCLES, distinct_orders: DataFrame | None = None,
+                   with_last: bool = False, tiebreak: list[str] | None = None) -> DataFrame:
     """Add ``pos``: the 0-based rank of each row within ``keys`` ordered by ``order``.
 
     ``order`` must be unique within a group (it is the cycle of a current row).
+    ``distinct_orders`` may supply the distinct (keys, order) pairs from a cheaper,
+    narrower source; the per-bucket counts are taken from it. ``with_last`` also adds
+    ``last_<order>``, the group's greatest value, from the same small table.
     """
     keys = keys or MACHINE
-    bucketed = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_cycles)).cast("long"))
-    counts = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    bucketed = df if "_bucket" in df.columns else df.withColumn("_bucket", bucket_of(order, bucket_cycles))
+    source = bucketed if distinct_orders is None else distinct_orders.withColumn(
+        "_bucket", bucket_of(order, bucket_cycles))
+    counts = source.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.max(order).alias("_bmax"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    in_bucket = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(order))
+    extra = [F.max("_bmax").over(Window.partitionBy(*keys)).alias(f"last_{order}")] if with_last else []
+    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+                            *extra)
+    in_bucket = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(order, *(tiebreak or [])))
     return (bucketed.join(offsets, [*keys, "_bucket"])
                     .withColumn("pos", F.col("_offset") + in_bucket - F.lit(1))
                     .drop("_bucket", "_offset"))
@@ -81,6 +94,23 @@ class Sequence:
         return df.filter(~F.col("_halo")).drop("_chunk", "_halo")
 
 
+def positioned_current_rows(raw: DataFrame, bucket_cycles: int = BUCKET_CYCLES, with_last: bool = False) -> DataFrame:
+    """Current rows (latest reading per machine and cycle) with their position ``pos``.
+
+    The raw rows are hash-partitioned once by (machine, cycle bucket); the latest-reading
+    pick and the in-bucket row number both run on that partitioning, and the bucket
+    counts come from a key-only scan, so ordering costs a single exchange of the data.
+    Ties on ``received_at`` resolve to the greatest remaining values.
+    """
+    df = nans_to_nulls(raw, SETTINGS + SENSORS).withColumn("_bucket", bucket_of("cycle", bucket_cycles))
+    df = df.repartition(*MACHINE, "_bucket")
+    newest = Window.partitionBy(*MACHINE, "_bucket", "cycle").orderBy(
+        F.col("received_at").desc(), *[F.col(c).desc_nulls_last() for c in SETTINGS + SENSORS])
+    current = df.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn")
+    keys_only = raw.select(*CYCLE_KEY).distinct()
+    return with_positions(current, MACHINE, "cycle", bucket_cycles, distinct_orders=keys_only, with_last=with_last)
+
+
 def frame_is_complete(col: str, spec: WindowSpec) -> Column:
     """True when no value in the frame is NULL."""
     return F.count(F.col(col)).over(spec) == F.count(F.lit(1)).over(spec)

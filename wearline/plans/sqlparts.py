@@ -39,5 +39,8 @@ CURRENT_ROWS = (
     + ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
                 for c in ["op_setting_1", "op_setting_2", "op_setting_3"] + [f"sensor_{i}" for i in range(1, 22)])
     + ", received_at FROM engine_cycles) QUALIFY row_number() OVER "
-    "(PARTITION BY dataset_id, split, unit_id, cycle ORDER BY received_at DESC) = 1"
+    "(PARTITION BY dataset_id, split, unit_id, cycle ORDER BY received_at DESC, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in ["op_setting_1", "op_setting_2", "op_setting_3"]
+                + [f"sensor_{i}" for i in range(1, 22)])
+    + ") = 1"
 )
