@@ -64,8 +64,10 @@ def stratified_holdout(rows: DataFrame, label: str, key: list[str], fraction: fl
                   .drop("pos", "_k"))
 
 
-def cap_rows(rows: DataFrame, key: list[str], n: int, seed: int = 42) -> DataFrame:
-    """All rows when there are at most ``n``, else exactly ``n`` chosen by the seeded hash only."""
+def cap_rows(rows: DataFrame, key: list[str], n: int, seed: int = 42, group: list[str] | None = None) -> DataFrame:
+    """All rows when there are at most ``n`` (per group), else exactly ``n`` chosen by the seeded hash only."""
+    if group:
+        return rank_by_hash(rows, group, key, seed).filter(F.col("pos") < n).drop("pos")
     tagged = rows.withColumn("_g", F.lit(0))
     ranked = rank_by_hash(tagged, ["_g"], key, seed)
     return ranked.filter(F.col("pos") < n).drop("pos", "_g")
