@@ -262,3 +262,23 @@ def survival_curve(spark: SparkSession, sf_dir: str, model: SV.CoxModel, max_fut
     out = rows.withColumn("t", F.explode(F.sequence(F.col("cycle"), F.col("cycle") + F.lit(max_future))))
     return out.select(*MACHINE, "t", SV.conditional_survival(h, F.col("cycle"), F.col("t") - F.col("cycle"),
                                                              model.risk(), horizon).alias("survival_prob"))
+
+
+# ------------------------------------------------------------------ sequence model
+
+def sequence_scoring(spark: SparkSession, sf_dir: str, weights: dict, rows: str = "last") -> DataFrame:
+    """Score padded 30-row sensor windows with a caller-supplied two-layer LSTM (floored at 0).
+
+    ``rows="last"`` scores every test machine's latest cycle; ``rows="validation"`` scores
+    every non-terminal training row, as used to compare against other RUL models.
+    """
+    from ..models.recurrent import score_windows
+    from .telemetry import _ordered_rows, _readings, pad_windows
+    ordered = _ordered_rows(spark, sf_dir, with_last=True).withColumn("_r", _readings())
+    windows = pad_windows(ordered)
+    if rows == "last":
+        windows = windows.filter((F.col("split") == "test") & (F.col("cycle") == F.col("last_cycle")))
+    else:
+        windows = windows.filter((F.col("split") == "train") & (F.col("cycle") < F.col("last_cycle")))
+    scored = score_windows(windows.select(*MACHINE, "cycle", "window"), weights)
+    return scored.select(*MACHINE, "cycle", F.col("prediction").alias("rul_pred"))
