@@ -55,13 +55,18 @@ def _datasets(df: DataFrame) -> list[str]:
 
 
 def _per_dataset(feats: DataFrame, fit, score_rows: DataFrame, label_filter=None):
-    out = None
-    for ds in _datasets(feats.filter(F.col("split") == "train")):
+    """Fit one model per dataset (concurrently) and score that dataset's rows."""
+    datasets = _datasets(feats.filter(F.col("split") == "train"))
+
+    def job(ds):
         train = feats.filter((F.col("split") == "train") & (F.col("dataset_id") == ds))
         if label_filter is not None:
             train = train.filter(label_filter)
-        model = fit(train)
-        part = model.transform(score_rows.filter(F.col("dataset_id") == ds))
+        return lambda: fit(train)
+    models = TR.fit_all({ds: job(ds) for ds in datasets})
+    out = None
+    for ds in datasets:
+        part = models[ds].transform(score_rows.filter(F.col("dataset_id") == ds))
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -88,18 +93,20 @@ def rul_gradient_boosting(spark: SparkSession, sf_dir: str, seed: int = 42, max_
 def _classifier_job(spark: SparkSession, sf_dir: str, fit) -> DataFrame:
     feats = feature_rows(spark, sf_dir).cache()
     targets = scored_rows(spark, sf_dir, feats)
-    parts = []
+    train_sets = {}
     for h in HORIZONS:
         labelled = feats.withColumn("label", (F.col("rul") <= h).cast("double"))
         train = SEL.balanced_weights(labelled.filter(F.col("split") == "train"), "label", ["dataset_id"])
-        out = None
-        for ds in _datasets(train):
-            model = fit(train.filter(F.col("dataset_id") == ds))
-            part = TR.positive_probability(model, targets.filter(F.col("dataset_id") == ds))
-            out = part if out is None else out.unionByName(part)
-        parts.append(out.select(*MACHINE, F.lit(h).alias("horizon"), "probability",
-                                (F.col("rul_true") <= h).cast("int").alias("label_true")))
-    return parts[0].unionByName(parts[1])
+        for ds in _datasets(feats.filter(F.col("split") == "train")):
+            train_sets[(h, ds)] = train.filter(F.col("dataset_id") == ds)
+    models = TR.fit_all({key: (lambda d=d: fit(d)) for key, d in train_sets.items()})
+    out = None
+    for (h, ds), model in sorted(models.items()):
+        part = TR.positive_probability(model, targets.filter(F.col("dataset_id") == ds)).select(
+            *MACHINE, F.lit(h).alias("horizon"), "probability",
+            (F.col("rul_true") <= h).cast("int").alias("label_true"))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def failure_gradient_boosting(spark: SparkSession, sf_dir: str, seed: int = 42) -> DataFrame:
@@ -118,11 +125,16 @@ def fitted_state_roundtrip(spark: SparkSession, sf_dir: str, seed: int = 42, sto
     feats = feature_rows(spark, sf_dir).cache()
     targets = scored_rows(spark, sf_dir, feats)
     store = store or work_dir(spark, "fitted-state")
-    out = None
-    for ds in _datasets(feats.filter(F.col("split") == "train")):
+    datasets = _datasets(feats.filter(F.col("split") == "train"))
+
+    def job(ds):
         train = feats.filter((F.col("split") == "train") & (F.col("dataset_id") == ds) & (F.col("rul") < RUL_CAP))
-        model = TR.fit_gbt_regressor(train.withColumn("rul", F.col("rul").cast("double")), FEATURES, "rul",
-                                     100, 5, 0.1, seed)
+        return lambda: TR.fit_gbt_regressor(train.withColumn("rul", F.col("rul").cast("double")), FEATURES, "rul",
+                                            100, 5, 0.1, seed)
+    fitted = TR.fit_all({ds: job(ds) for ds in datasets})
+    out = None
+    for ds in datasets:
+        model = fitted[ds]
         path = f"{store}/{ds}"
         model.write().overwrite().save(f"{path}/model")
         spark.createDataFrame([(json.dumps(FEATURES),)], "features string").write.mode("overwrite").json(
