@@ -22,7 +22,7 @@ from ..operators import metrics as M
 from ..operators import selection as SEL
 from ..operators.sequence import Sequence, positioned_current_rows
 from ..schema import CYCLE_KEY, INFORMATIVE_SENSORS as S, MACHINE, RUL_CAP, SENSORS, SETTINGS
-from ..session import work_dir
+from ..session import materialize, work_dir
 from ..sources import tables as T
 
 MEAN10 = [f"{s}_roll10_mean" for s in S]
@@ -75,7 +75,8 @@ def _rul_job(spark: SparkSession, sf_dir: str, fit) -> DataFrame:
     feats = feature_rows(spark, sf_dir).cache()
     targets = scored_rows(spark, sf_dir, feats)
     preds = _per_dataset(feats, fit, targets, F.col("rul") < RUL_CAP)
-    return preds.select(*MACHINE, "cycle", F.col("prediction").alias("rul_pred"), "rul_true")
+    out = preds.select(*MACHINE, "cycle", F.col("prediction").alias("rul_pred"), "rul_true")
+    return materialize(out, "rul-predictions", (feats,))
 
 
 def rul_random_forest(spark: SparkSession, sf_dir: str, seed: int = 42) -> DataFrame:
@@ -106,7 +107,7 @@ def _classifier_job(spark: SparkSession, sf_dir: str, fit) -> DataFrame:
             *MACHINE, F.lit(h).alias("horizon"), "probability",
             (F.col("rul_true") <= h).cast("int").alias("label_true"))
         out = part if out is None else out.unionByName(part)
-    return out
+    return materialize(out, "failure-probabilities", (feats,))
 
 
 def failure_gradient_boosting(spark: SparkSession, sf_dir: str, seed: int = 42) -> DataFrame:
@@ -147,7 +148,7 @@ def fitted_state_roundtrip(spark: SparkSession, sf_dir: str, seed: int = 42, sto
             *MACHINE, F.col("prediction").alias("rul_pred_after"))
         part = before.join(after, MACHINE)
         out = part if out is None else out.unionByName(part)
-    return out
+    return materialize(out, "roundtrip-predictions", (feats,))
 
 
 # ------------------------------------------------------------------ anomaly model
@@ -169,11 +170,12 @@ def fit_anomaly(spark: SparkSession, sf_dir: str, trees: int = 200, seed: int =
     calib = scored.groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("train_rows"), F.min("raw_score").alias("score_min"),
         F.max("raw_score").alias("score_max"), F.percentile("raw_score", 0.95).alias("threshold"))
+    calib = materialize(calib, "anomaly-calibration", (train,))
     return forest, calib, train
 
 
 def isolation_forest_fit(spark: SparkSession, sf_dir: str, trees: int = 200, seed: int = 42) -> DataFrame:
-    forest, calib, _ = fit_anomaly(spark, sf_dir, trees, seed)
+    forest, calib, train = fit_anomaly(spark, sf_dir, trees, seed)
     return calib.select("dataset_id", F.lit(trees).alias("trees"), "train_rows", "score_min", "score_max",
                         "threshold")
 
@@ -216,6 +218,7 @@ def fit_cox_models(spark: SparkSession, sf_dir: str, penalizer: float = 0.05) ->
         conc = M.censored_concordance(risk_rows, ["dataset_id"], "duration", "event", "_risk").first()
         model.concordance = conc["c_index"] if conc else None
         models[ds] = model
+    rows.unpersist()
     return models
 
 

@@ -66,3 +66,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def table_path(sf_dir: str, name: str) -> str:
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df, name: str, cached: tuple = ()):
+    """Write ``df`` to a fresh table under the work root, release ``cached`` inputs, read it back.
+
+    Used at the end of jobs that cache inputs for iterative fitting: the result keeps no
+    lineage to the cached data, survives executor loss, and the cache is freed at once.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    for c in cached:
+        c.unpersist()
+    return spark.read.parquet(path)
