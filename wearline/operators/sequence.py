@@ -28,7 +28,7 @@ from ..functions.numeric import nans_to_nulls
 from ..schema import CYCLE_KEY, MACHINE, SENSORS, SETTINGS
 
 BUCKET_CYCLES = 4096
-CHUNK_ROWS = 8192
+CHUNK_ROWS = 2048
 
 
 def bucket_of(order: str, bucket_cycles: int = BUCKET_CYCLES):

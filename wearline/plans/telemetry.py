@@ -69,8 +69,9 @@ def lag_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rolling_slope(spark: SparkSession, sf_dir: str) -> DataFrame:
     seq = _sequence(_ordered_rows(spark, sf_dir), max(WINDOWS) - 1)
-    cols = [FE.rolling_slope_col(s, seq, k).alias(f"{s}_t{k}") for s in S for k in WINDOWS]
-    wide = seq.finish(seq.df.select(*CYCLE_KEY, "pos", *cols))
+    slopes = FE.add_rolling_slopes(seq, seq.df.select(*CYCLE_KEY, "pos", "_chunk", "_halo", *S), S, WINDOWS,
+                                   "{s}_t{k}")
+    wide = seq.finish(slopes)
     return _long(wide, {f"slope_{k}": "{s}_t" + str(k) for k in WINDOWS})
 
 
