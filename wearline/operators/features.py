@@ -118,14 +118,15 @@ def engineer(rows: DataFrame, sensors: list[str] | None = None, spectral: list[s
         for k in windows:
             cols += [rolling_mean_col(s, seq, k).alias(f"{s}_roll{k}_mean"),
                      rolling_std_col(s, seq, k).alias(f"{s}_roll{k}_std")]
-            if with_slope:
-                cols.append(rolling_slope_col(s, seq, k).alias(f"{s}_roll{k}_slope"))
         cols += [lag_col(s, seq, n).alias(f"{s}_lag{n}") for n in lags]
         if with_delta:
             cols.append(delta_col(s, seq).alias(f"{s}_delta1"))
     if with_spectral:
         cols += [spectral_power_col(s, seq).alias(f"{s}_spectral{SPECTRAL_WINDOW}_power") for s in spectral]
-    out = seq.finish(seq.df.select("*", *cols))
+    staged = seq.df.select("*", *cols)
+    if with_slope:
+        staged = add_rolling_slopes(seq, staged, sensors, windows)
+    out = seq.finish(staged)
     if with_degradation:
         out = degradation_index(out, sensors, keys)
     return out
