@@ -112,6 +112,9 @@ def engineer(rows: DataFrame, sensors: list[str] | None = None, spectral: list[s
     spectral = [s for s in (spectral if spectral is not None else sensors[:5]) if s in rows.columns]
     keys = keys or MACHINE
     halo = max([k - 1 for k in windows] + list(lags) + [1, SPECTRAL_WINDOW - 1])
+    if with_degradation:
+        # whole-history statistics come from the input rows, so the window stage runs once
+        rows = degradation_index(rows, sensors, keys)
     seq = Sequence(rows, halo, keys=keys, positioned="pos" in rows.columns)
     cols: list[Column] = []
     for s in sensors:
@@ -126,10 +129,7 @@ def engineer(rows: DataFrame, sensors: list[str] | None = None, spectral: list[s
     staged = seq.df.select("*", *cols)
     if with_slope:
         staged = add_rolling_slopes(seq, staged, sensors, windows)
-    out = seq.finish(staged)
-    if with_degradation:
-        out = degradation_index(out, sensors, keys)
-    return out
+    return seq.finish(staged)
 
 
 def to_long(df: DataFrame, keys: list[str], sensors: list[str], fields: dict[str, str]) -> DataFrame:
