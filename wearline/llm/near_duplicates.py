@@ -195,7 +195,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
 
 
 def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80, row_key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that are linked, directly or over others, with one of a smaller key."""
+    """``docs`` without the documents that are linked, directly or over others, with one of a smaller key.
+
+    Of rows that repeat both key and text one stays. Rows with a null key, and texts without words, stay.
+    """
     groups = similar_texts(docs, n, percent, row_key, text)
     dropped = groups.where(F.col(row_key) != F.col("component_id")).select(row_key).distinct()
-    return docs.join(broadcast_if_small(dropped), row_key, "left_anti").select(*docs.columns)
+    repeated = docs.groupBy(row_key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(row_key)
+    repeated = broadcast_if_small(repeated)
+    kept = docs.join(broadcast_if_small(dropped), row_key, "left_anti")
+    once = kept.join(repeated, row_key, "left_semi").dropDuplicates([row_key, text])
+    return kept.join(repeated, row_key, "left_anti").union(once).select(*docs.columns)

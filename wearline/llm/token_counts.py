@@ -70,6 +70,7 @@ class UnigramCounter:
         starts = np.union1d(first, begins[:-1])
         ends = np.append(starts[1:], len(chars))
         ends = ends - np.isin(ends, begins)  # without the line break between texts
+        starts, ends = starts[ends > starts], ends[ends > starts]
         h = hash_runs(chars, starts, ends)
         at = self.known.find(h)
         if (at < 0).any():
