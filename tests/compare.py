@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["engine_cycles", "end_labels", "unit_scores", "work_orders", "model_runs", "mill_runs",
+TABLES = ["engine_cycles", "end_labels", "unit_scores", "work_orders", "model_runs", "mill_runs", "export_lines",
           "escalation_tiers", "dataset_configs"]
 
 

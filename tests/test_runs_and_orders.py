@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from wearline.plans import ingest, runs, work_orders
+from wearline.plans import alert_review, delivery, ingest, runs, work_orders
 
 from .compare import assert_same, duck
 from .conftest import data_root
@@ -12,6 +12,12 @@ CASES = [
     (runs.metric_verdicts, runs.METRIC_VERDICTS_SQL, ["run_id", "model", "split", "metric", "value"], 1e-12),
     (runs.run_coverage, runs.RUN_COVERAGE_SQL, ["dataset_id"], 0),
     (runs.record_run_history, runs.RECORD_RUN_HISTORY_SQL, ["dataset_id", "run_id"], 1e-12),
+    (runs.companion_model_comparison, runs.COMPANION_MODEL_COMPARISON_SQL, ["run_id", "dataset_id", "model", "split"], 1e-12),
+    (work_orders.undelivered_work_orders, work_orders.UNDELIVERED_WORK_ORDERS_SQL, ["dataset_id", "asset_id"], 0),
+    (alert_review.alert_changes, alert_review.ALERT_CHANGES_SQL, ["dataset_id", "batch_id", "unit_id"], 0),
+    (alert_review.alert_threshold_analysis, alert_review.ALERT_THRESHOLD_ANALYSIS_SQL, ["dataset_id", "signal", "threshold"], 1e-12),
+    (delivery.raw_telemetry_text, delivery.RAW_TELEMETRY_TEXT_SQL, None, 1e-12),
+    (delivery.load_text_delivery, delivery.LOAD_TEXT_DELIVERY_SQL, ["dataset_id", "split", "unit_id", "cycle"], 1e-12),
     (work_orders.work_order_log, work_orders.WORK_ORDER_LOG_SQL, ["dataset_key", "minute", "asset_id", "work_order_id"], 0),
     (work_orders.recent_work_orders, work_orders.RECENT_WORK_ORDERS_SQL, ["position"], 1e-12),
     (work_orders.alerts_to_work_orders, work_orders.ALERTS_TO_WORK_ORDERS_SQL, ["dataset_id", "unit_id"], 0),
@@ -31,6 +37,22 @@ def test_model_comparison_marks_one_winner(spark, sf_dir):
     assert (got.groupby("run_id").is_winner.sum() == 1).all()
 
 
+def test_run_history_is_append_only(spark, sf_dir, tmp_path):
+    table = str(tmp_path / "runs")
+    first = runs.record_run_history(spark, sf_dir, table).toPandas()
+    stored = spark.read.parquet(table).count()
+    again = runs.record_run_history(spark, sf_dir, table).toPandas()
+    assert spark.read.parquet(table).count() == stored and len(first) == len(again)
+
+
+def test_delivery_lines_add_up(spark, sf_dir, tmp_path):
+    path = str(tmp_path / "quarantine")
+    valid = delivery.raw_telemetry_text(spark, sf_dir, path).count()
+    lines = duck(sf_dir, r"SELECT count(*) AS n FROM export_lines WHERE regexp_matches(file_name, '^(train|test)_.+\.txt$') "
+                         r"AND regexp_matches(line, '\S')").n[0]
+    assert valid + spark.read.parquet(path).count() == lines
+
+
 def test_ingest_is_idempotent(spark, sf_dir, tmp_path):
     root = str(tmp_path / "curated")
     first = ingest.ingest_engine_cycles(spark, sf_dir, root).count()

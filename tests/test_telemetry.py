@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from wearline.plans import drift
 from wearline.plans import telemetry as TM
 
 from .compare import assert_same, duck
@@ -16,6 +17,8 @@ CASES = [
     (TM.spectral_power, TM.SPECTRAL_POWER_SQL, K + ["sensor"], 1e-6),
     (TM.degradation_index, TM.DEGRADATION_INDEX_SQL, K, 1e-6),
     (TM.degradation_index_global, TM.DEGRADATION_INDEX_GLOBAL_SQL, K, 1e-6),
+    (TM.causal_degradation_index, TM.CAUSAL_DEGRADATION_INDEX_SQL, K, 1e-6),
+    (drift.telemetry_drift, drift.TELEMETRY_DRIFT_SQL, ["dataset_id", "sensor"], 1e-9),
     (TM.training_sequences, TM.TRAINING_SEQUENCES_SQL, K, 1e-9),
     (TM.padded_sequences, TM.PADDED_SEQUENCES_SQL, K, 1e-9),
     (TM.sensor_snapshot, TM.SENSOR_SNAPSHOT_SQL, K[:3], 1e-9),
@@ -35,3 +38,10 @@ CASES = [
 def test_matches_reference_sql(spark, fn, sql, key, tol, folder):
     d = os.path.join(data_root(), folder)
     assert_same(fn(spark, d), duck(d, sql), key, tol=tol)
+
+
+def test_unmatched_machines_have_no_remaining_life(spark):
+    """In the small folder no dataset but one has as many end labels as test machines."""
+    rows = TM.last_cycle_per_unit(spark, os.path.join(data_root(), "odd")).filter("split = 'test'").collect()
+    known = {r.dataset_id for r in TM.end_labels_by_unit(spark, os.path.join(data_root(), "odd")).collect()}
+    assert rows and all((r.rul is None) == (r.dataset_id not in known) for r in rows)

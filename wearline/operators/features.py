@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import INFORMATIVE_SENSORS, LAGS, MACHINE, ROLL_WINDOWS, SENSORS, SPECTRAL_SENSORS, SPECTRAL_WINDOW
-from .sequence import Sequence, frame_is_complete
+from .sequence import Sequence, bucket_of, frame_is_complete
 
 
 def rolling_mean_col(s: str, seq: Sequence, k: int) -> Column:
@@ -86,6 +86,45 @@ def degradation_index(rows: DataFrame, sensors: list[str] | None = None, keys: l
     return joined.withColumn(name, mean_abs_z(terms)).drop(*[c for c in stats.columns if c.startswith("_")])
 
 
+def causal_degradation_index(rows: DataFrame, sensors: list[str] | None = None, name: str = "causal_index") -> DataFrame:
+    """Mean absolute z-score of each row against its machine's readings up to that row.
+
+    Running sums go over buckets of cycles first and inside each bucket second, so a long history is
+    spread over tasks. Readings are taken relative to the machine's first one to keep the sums exact.
+    """
+    sensors = sensors or INFORMATIVE_SENSORS
+    rows = rows.withColumn("_bucket", bucket_of("cycle"))
+    seen = lambda s: F.when(F.col(s).isNotNull(), F.col("cycle"))
+    per = rows.groupBy(*MACHINE, "_bucket").agg(*[c for s in sensors for c in (
+        F.count(s).alias(f"_n_{s}"), F.avg(s).alias(f"_avg_{s}"), F.var_pop(s).alias(f"_var_{s}"),
+        F.min(s).alias(f"_min_{s}"), F.max(s).alias(f"_max_{s}"), F.min_by(s, seen(s)).alias(f"_first_{s}"))])
+    order = Window.partitionBy(*MACHINE).orderBy("_bucket")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    origin = {s: F.first(f"_first_{s}", ignorenulls=True).over(order) for s in sensors}
+    per = per.withColumns({f"_from_{s}": origin[s] for s in sensors})
+    columns = []
+    for s in sensors:
+        n, off = F.col(f"_n_{s}"), F.col(f"_avg_{s}") - F.col(f"_from_{s}")
+        columns += [F.col(f"_from_{s}"), F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"_n_{s}"),
+                    F.coalesce(F.sum(n * off).over(before), F.lit(0.0)).alias(f"_s_{s}"),
+                    F.coalesce(F.sum(n * (F.col(f"_var_{s}") + off * off)).over(before), F.lit(0.0)).alias(f"_q_{s}"),
+                    F.min(f"_min_{s}").over(before).alias(f"_min_{s}"), F.max(f"_max_{s}").over(before).alias(f"_max_{s}")]
+    joined = rows.join(per.select(*MACHINE, "_bucket", *columns), [*MACHINE, "_bucket"])
+    upto = Window.partitionBy(*MACHINE, "_bucket").orderBy("cycle").rowsBetween(Window.unboundedPreceding, 0)
+    terms = []
+    for s in sensors:
+        x = F.col(s) - F.col(f"_from_{s}")
+        n = F.col(f"_n_{s}") + F.count(s).over(upto)
+        total = F.col(f"_s_{s}") + F.coalesce(F.sum(x).over(upto), F.lit(0.0))
+        squares = F.col(f"_q_{s}") + F.coalesce(F.sum(x * x).over(upto), F.lit(0.0))
+        flat = F.least(f"_min_{s}", F.min(s).over(upto)) == F.greatest(f"_max_{s}", F.max(s).over(upto))
+        spread = F.sqrt(F.greatest(squares - total * total / n, F.lit(0.0)) / (n - 1))
+        terms.append(F.when(F.col(s).isNotNull() & (n > 1), F.when(flat, F.lit(0.0)).otherwise(
+            F.abs(x - total / n) / (spread + F.lit(1e-8)))).alias(f"_t_{s}"))
+    staged = joined.select(*[c for c in rows.columns if c != "_bucket"], *terms)
+    return staged.withColumn(name, mean_abs_z([F.col(f"_t_{s}") for s in sensors])).drop(*[f"_t_{s}" for s in sensors])
+
+
 def feature_columns(sensors: list[str], spectral: list[str], windows=ROLL_WINDOWS, lags=LAGS,
                     with_delta: bool = True, with_slope: bool = True, with_spectral: bool = True) -> list[str]:
     """Feature names in manifest order: per sensor rolling mean/std(/slope), lags, delta; then spectral."""

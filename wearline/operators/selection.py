@@ -77,5 +77,6 @@ def balanced_weights(rows: DataFrame, label: str, group: list[str]) -> DataFrame
     """Row weight ``n / (k * n_c)``: n rows, k label values present, n_c rows of the row's label."""
     counts = rows.groupBy(*group, label).agg(F.count(F.lit(1)).alias("_nc"))
     totals = counts.groupBy(*group).agg(F.sum("_nc").alias("_n"), F.count(F.lit(1)).alias("_k"))
-    w = counts.join(totals, group).select(*group, label, (F.col("_n") / (F.col("_k") * F.col("_nc"))).alias("weight"))
+    matched = counts.join(totals, group) if group else counts.crossJoin(totals)  # one row of totals
+    w = matched.select(*group, label, (F.col("_n") / (F.col("_k") * F.col("_nc"))).alias("weight"))
     return rows.join(F.broadcast(w), [*group, label])

@@ -39,7 +39,7 @@ def _train_rul(spark: SparkSession, sf_dir: str, cap: int = RUL_CAP) -> DataFram
 
 def balanced_weights(spark: SparkSession, sf_dir: str, horizon: int = 30) -> DataFrame:
     rows = _train_rul(spark, sf_dir).withColumn("label", (F.col("rul") <= horizon).cast("int"))
-    return SEL.balanced_weights(rows, "label", ["dataset_id"]).select(*CYCLE_KEY, "label", "weight")
+    return SEL.balanced_weights(rows, "label", []).select(*CYCLE_KEY, "label", "weight")
 
 
 BALANCED_WEIGHTS_SQL = f"""
@@ -47,8 +47,7 @@ WITH r AS (SELECT dataset_id, split, unit_id, cycle,
              CAST(least(max(cycle) OVER (PARTITION BY dataset_id, split, unit_id) - cycle, 125) <= 30 AS INTEGER) AS label
            FROM ({Q.CURRENT_ROWS}) WHERE split = 'train')
 SELECT dataset_id, split, unit_id, cycle, label,
-  count(*) OVER (PARTITION BY dataset_id) / (count(DISTINCT label) OVER (PARTITION BY dataset_id)
-    * count(*) OVER (PARTITION BY dataset_id, label)) AS weight FROM r
+  (SELECT count(*) FROM r) / ((SELECT count(DISTINCT label) FROM r) * count(*) OVER (PARTITION BY label)) AS weight FROM r
 """
 
 

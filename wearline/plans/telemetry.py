@@ -92,6 +92,21 @@ def degradation_index_global(spark: SparkSession, sf_dir: str) -> DataFrame:
     return FE.degradation_index(rows, SENSORS, ["dataset_id", "split"]).select(*CYCLE_KEY, "degradation_index")
 
 
+def causal_degradation_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Degradation index that only knows a machine's past, for training features that don't leak its future."""
+    rows = T.load_current_rows(spark, sf_dir).select(*CYCLE_KEY, *S)
+    return FE.causal_degradation_index(rows).select(*CYCLE_KEY, "causal_index")
+
+
+_PAST_TERMS = ", ".join(
+    f"CASE WHEN {s} IS NULL OR count({s}) OVER w < 2 THEN NULL WHEN min({s}) OVER w = max({s}) OVER w THEN 0 "
+    f"ELSE abs({s} - avg({s}) OVER w) / (stddev_samp({s}) OVER w + 1e-8) END" for s in S)
+CAUSAL_DEGRADATION_INDEX_SQL = f"""
+SELECT dataset_id, split, unit_id, cycle, list_avg(list_filter([{_PAST_TERMS}], lambda x: x IS NOT NULL)) AS causal_index
+FROM ({Q.CURRENT_ROWS}) WINDOW w AS (PARTITION BY dataset_id, split, unit_id ORDER BY cycle)
+"""
+
+
 def _readings(sensors=S):
     return F.array(*[F.coalesce(F.col(s), F.lit(0.0)) for s in sensors])
 
@@ -185,7 +200,7 @@ def last_cycle_per_unit(spark: SparkSession, sf_dir: str, cap: int = RUL_CAP) ->
         "dataset_id", "unit_id", F.lit("test").alias("split"), "rul_end")
     return (last.join(labels, MACHINE, "left")
                 .withColumn("rul", F.when(F.col("split") == "train", F.lit(0).cast("long"))
-                            .otherwise(F.least(F.col("rul_end"), F.lit(cap))))
+                            .when(F.col("rul_end").isNotNull(), F.least(F.col("rul_end"), F.lit(cap))))
                 .select(*CYCLE_KEY, "sensor_2", "sensor_3", "sensor_4", "rul"))
 
 
@@ -325,7 +340,7 @@ LAST_CYCLE_PER_UNIT_SQL = f"""
 WITH {_MATCH_SQL},
 last AS (SELECT * FROM ({Q.CURRENT_ROWS}) QUALIFY row_number() OVER (PARTITION BY dataset_id, split, unit_id ORDER BY cycle DESC) = 1)
 SELECT last.dataset_id, last.split, last.unit_id, last.cycle, sensor_2, sensor_3, sensor_4,
-  CASE WHEN last.split = 'train' THEN 0 ELSE least(matched.rul_end, 125) END AS rul
+  CASE WHEN last.split = 'train' THEN 0 WHEN matched.rul_end IS NOT NULL THEN least(matched.rul_end, 125) END AS rul
 FROM last LEFT JOIN matched ON last.split = 'test' AND last.dataset_id = matched.dataset_id AND last.unit_id = matched.unit_id
 """
 

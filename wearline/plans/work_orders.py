@@ -151,3 +151,36 @@ SELECT dataset_id, unit_id, 'WO-' || lpad(CAST(k AS VARCHAR), 6, '0') AS work_or
   e.cmms_priority, e.sla_response_hours, CASE WHEN lvl = 'critical' THEN 'high' ELSE 'medium' END AS priority
 FROM t LEFT JOIN escalation_tiers e ON t.tier = e.escalation_tier
 """
+
+
+def undelivered_work_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Machines with orders that never reached the maintenance system, and when a response is due.
+
+    An order that failed or was only logged counts as delivered once an order for its machine was
+    submitted at the same time or later.
+    """
+    orders = T.read_work_orders(spark, sf_dir).distinct().withColumn("dataset_id", F.coalesce("dataset_id", F.lit("")))
+    machine = ["dataset_id", "asset_id"]
+    delivered = orders.filter("submit_status = 'submitted'").groupBy(*machine).agg(F.max("submitted_at").alias("_delivered"))
+    tiers = T.read_escalation_tiers(spark, sf_dir).groupBy("alert_level").agg(F.min("sla_response_hours").alias("_hours"))
+    missing = (orders.filter(F.col("submit_status").isin("failed", "mock_logged")).join(delivered, machine, "left")
+               .filter("_delivered IS NULL OR _delivered < submitted_at").join(F.broadcast(tiers), "alert_level", "left"))
+    hours = F.coalesce("sla_response_hours", "_hours")
+    urgency = F.when(F.col("alert_level") == "critical", 0).when(F.col("alert_level") == "warning", 1).otherwise(2)
+    return missing.groupBy(*machine).agg(
+        F.count(F.lit(1)).alias("orders"), F.min("submitted_at").alias("first_tried_at"),
+        F.min_by("alert_level", urgency).alias("alert_level"),
+        F.min(F.col("submitted_at") + F.make_dt_interval(hours=hours)).alias("due_at"))
+
+
+UNDELIVERED_WORK_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT * REPLACE (coalesce(dataset_id, '') AS dataset_id) FROM work_orders),
+m AS (SELECT o.*, coalesce(o.sla_response_hours, (SELECT min(sla_response_hours) FROM escalation_tiers t WHERE t.alert_level = o.alert_level)) AS hours
+      FROM o WHERE submit_status IN ('failed', 'mock_logged') AND NOT EXISTS (
+        SELECT 1 FROM o d WHERE d.submit_status = 'submitted' AND d.dataset_id = o.dataset_id AND d.asset_id = o.asset_id
+          AND d.submitted_at >= o.submitted_at))
+SELECT dataset_id, asset_id, count(*) AS orders, min(submitted_at) AS first_tried_at,
+  arg_min(alert_level, CASE alert_level WHEN 'critical' THEN 0 WHEN 'warning' THEN 1 ELSE 2 END) AS alert_level,
+  min(submitted_at + to_hours(hours)) AS due_at
+FROM m GROUP BY dataset_id, asset_id
+"""
