@@ -94,3 +94,11 @@ def test_profile_datasets(spark, sf_dir):
     assert set(got.index) == {"ds01", "ds02", "ds03", "ds04"}
     assert bool(got.loc["ds02", "regime_scaling"]) and not bool(got.loc["ds01", "regime_scaling"])
     assert list(got.loc["ds01", "spectral_sensors"]) == list(got.loc["ds01", "kept_sensors"])[:5]
+
+
+def test_saved_preprocessing_is_applied_to_new_rows(spark, sf_dir):
+    cents = [(0, 0.0, 0.0, 100.0), (1, 20.0, 0.7, 100.0), (2, 42.0, 0.84, 100.0)]
+    table = spark.createDataFrame(cents, "op_cluster int, c1 double, c2 double, c3 double")
+    since = "2026-07-01 00:00:00"
+    assert_same(normalize.apply_saved_preprocessing(spark, sf_dir, table, since),
+                duck(sf_dir, normalize.apply_saved_preprocessing_sql(cents, since)), K + ["sensor"], tol=1e-6)

@@ -137,9 +137,10 @@ def baseline_normalize(rows: DataFrame, sensors: list[str], baselines: DataFrame
     """
     own = baselines if baselines is not None else unit_baselines(rows, sensors, cycles)
     if stored is not None:
-        known = stored.select(*MACHINE, *[F.col(c).alias(f"_k_{c}") for c in stored.columns if c not in MACHINE])
-        own = own.join(known, MACHINE, "left").select(
-            *MACHINE, *[F.coalesce(F.col(f"_k_{c}"), F.col(c)).alias(c) for c in own.columns if c not in MACHINE])
+        known = stored.select(*MACHINE, F.lit(True).alias("_known"),
+                              *[F.col(c).alias(f"_k_{c}") for c in stored.columns if c not in MACHINE])
+        own = own.join(known, MACHINE, "left").select(*MACHINE, *[
+            F.when(F.col("_known"), F.col(f"_k_{c}")).otherwise(F.col(c)).alias(c) for c in own.columns if c not in MACHINE])
     joined = rows.join(own, MACHINE, "left")
     return joined.select(*[c for c in rows.columns if c not in sensors],
                          *[((F.col(s) - F.col(f"{s}__m")) / (F.col(f"{s}__s") + F.lit(1e-8))).alias(s)

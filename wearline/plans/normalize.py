@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import normalize as N
 from ..operators.features import to_long
 from ..schema import CYCLE_KEY, INFORMATIVE_SENSORS as S, MACHINE, SENSORS, SETTINGS
+from ..session import work_dir
 from ..sources import tables as T
 from . import sqlparts as Q
 
@@ -83,6 +84,60 @@ def regime_scale(spark: SparkSession, sf_dir: str, centroids: DataFrame | None =
         *CYCLE_KEY, "sensor", "op_cluster", "scaled")
 
 
+def save_preprocessing(rows: DataFrame, centroids: DataFrame, multi: DataFrame, store: str) -> None:
+    """Fit unit baselines and regime scalers on training ``rows`` and write them, with the centroids, to ``store``."""
+    N.unit_baselines(rows, S).write.mode("overwrite").parquet(f"{store}/baselines")
+    baselines = rows.sparkSession.read.parquet(f"{store}/baselines")
+    z = N.assign_regimes(N.baseline_normalize(rows, S, baselines), centroids, multi)
+    N.fit_regime_scalers(z, S).write.mode("overwrite").parquet(f"{store}/scalers")
+    centroids.write.mode("overwrite").parquet(f"{store}/centroids")
+
+
+def load_and_apply_preprocessing(rows: DataFrame, multi: DataFrame, store: str) -> DataFrame:
+    """``rows`` normalised with what :func:`save_preprocessing` stored; machines unknown to it use their own early rows."""
+    read = rows.sparkSession.read
+    z = N.baseline_normalize(rows, S, stored=read.parquet(f"{store}/baselines"))
+    z = N.assign_regimes(z, read.parquet(f"{store}/centroids"), multi)
+    return N.apply_regime_scalers(z, read.parquet(f"{store}/scalers"), S, [r[0] for r in multi.collect()])
+
+
+def apply_saved_preprocessing(spark: SparkSession, sf_dir: str, centroids: DataFrame, since: str,
+                              store: str | None = None) -> DataFrame:
+    """Normalise telemetry received from ``since`` on with preprocessing fitted on what came before, saved and reloaded."""
+    store = store or work_dir(spark, "preprocessing")
+    raw, new = T.read_engine_cycles(spark, sf_dir), F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
+    multi, columns = _multi_regime(spark, sf_dir), [*CYCLE_KEY, *SETTINGS, *S]
+    save_preprocessing(T.current_rows(raw.filter(~new & (F.col("split") == "train"))).select(*columns), centroids, multi, store)
+    wide = load_and_apply_preprocessing(T.current_rows(raw.filter(new)).select(*columns), multi, store)
+    return to_long(wide, CYCLE_KEY + ["op_cluster"], S, {"scaled": "{s}"}).select(
+        *CYCLE_KEY, "sensor", "op_cluster", "scaled")
+
+
+def apply_saved_preprocessing_sql(centroids: list[tuple], since: str) -> str:
+    """Reference SQL for :func:`apply_saved_preprocessing` with fixed (id, c1, c2, c3) centroids."""
+    old, new = (Q.CURRENT_ROWS.replace("FROM engine_cycles", f"FROM engine_cycles WHERE received_at {op} TIMESTAMP '{since}'") for op in ("<", ">="))
+    regimes = assign_regimes_sql(centroids)
+    spread = lambda f, x: f"CASE WHEN {f}({x}) IS NULL OR {f}({x}) = 0 OR min({x}) = max({x}) THEN 1.0 ELSE {f}({x}) END"
+    long = lambda rows: f"SELECT * FROM (SELECT dataset_id, split, unit_id, cycle, {', '.join(S)} FROM ({rows})) UNPIVOT INCLUDE NULLS (x FOR sensor IN ({', '.join(S)}))"
+    early = "QUALIFY dense_rank() OVER (PARTITION BY dataset_id, split, unit_id ORDER BY cycle) <= 5"
+    base = f"dataset_id, split, unit_id, sensor, avg(x) AS m, {spread('stddev_samp', 'x')} AS s"
+    return f"""
+WITH o AS ({long(old)}), n AS ({long(new)}),
+ro AS ({regimes.replace(Q.CURRENT_ROWS, old)}), rn AS ({regimes.replace(Q.CURRENT_ROWS, new)}),
+saved AS (SELECT {base} FROM (SELECT * FROM o WHERE split = 'train' {early}) GROUP BY ALL),
+own AS (SELECT {base} FROM (SELECT * FROM n {early}) GROUP BY ALL),
+b AS (SELECT * FROM saved UNION ALL SELECT * FROM own ANTI JOIN saved USING (dataset_id, split, unit_id)),
+f AS (SELECT dataset_id, op_cluster, sensor, avg(z) AS mu, {spread('stddev_pop', 'z')} AS sd FROM (
+        SELECT dataset_id, op_cluster, sensor, (x - m) / (s + 1e-8) AS z FROM o JOIN saved USING (dataset_id, split, unit_id, sensor)
+        JOIN ro USING (dataset_id, split, unit_id, cycle)) GROUP BY ALL)
+SELECT dataset_id, split, unit_id, cycle, sensor, op_cluster,
+  CASE WHEN sd IS NULL OR dataset_id NOT IN (SELECT dataset_id FROM dataset_configs WHERE operating_regimes > 1)
+    THEN (x - m) / (s + 1e-8) ELSE ((x - m) / (s + 1e-8) - mu) / sd END AS scaled
+FROM n JOIN b USING (dataset_id, split, unit_id, sensor) JOIN rn USING (dataset_id, split, unit_id, cycle)
+LEFT JOIN f USING (dataset_id, op_cluster, sensor)
+"""
+
+
 def select_sensors(spark: SparkSession, sf_dir: str, drop: list[str] | None = None) -> DataFrame:
     """Keys, settings and the sensors left after ``drop`` (default: each dataset's prior list)."""
     rows = T.load_current_rows(spark, sf_dir).drop("received_at")
