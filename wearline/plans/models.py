@@ -41,11 +41,12 @@ def feature_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.fillna(0.0, subset=FEATURES)
 
 
-def scored_rows(spark: SparkSession, sf_dir: str, feats: DataFrame, cap: int = RUL_CAP) -> DataFrame:
+def scored_rows(spark: SparkSession, sf_dir: str, feats: DataFrame, cap: int = RUL_CAP,
+                require_equal_counts: bool = False) -> DataFrame:
     """Each test machine's latest row with ``rul_true = least(rul_end, cap)`` (NULL when unmatched)."""
     test = feats.filter((F.col("split") == "test") & (F.col("cycle") == F.col("last_cycle")))
     labels = L.match_end_labels(feats.filter(F.col("split") == "test").select(*CYCLE_KEY),
-                                T.read_end_labels(spark, sf_dir), require_equal_counts=False)
+                                T.read_end_labels(spark, sf_dir), require_equal_counts=require_equal_counts)
     truth = labels.select("dataset_id", "unit_id", F.least(F.col("rul_end"), F.lit(cap)).cast("double").alias("rul_true"))
     return test.join(truth, ["dataset_id", "unit_id"], "left")
 
@@ -91,7 +92,7 @@ def rul_gradient_boosting(spark: SparkSession, sf_dir: str, seed: int = 42, max_
     return _rul_job(spark, sf_dir, fit)
 
 
-def _classifier_job(spark: SparkSession, sf_dir: str, fit) -> DataFrame:
+def _classifier_job(spark: SparkSession, sf_dir: str, fit, workers: int | None = None) -> DataFrame:
     feats = feature_rows(spark, sf_dir).cache()
     targets = scored_rows(spark, sf_dir, feats)
     train_sets = {}
@@ -100,7 +101,7 @@ def _classifier_job(spark: SparkSession, sf_dir: str, fit) -> DataFrame:
         train = SEL.balanced_weights(labelled.filter(F.col("split") == "train"), "label", ["dataset_id"])
         for ds in _datasets(feats.filter(F.col("split") == "train")):
             train_sets[(h, ds)] = train.filter(F.col("dataset_id") == ds)
-    models = TR.fit_all({key: (lambda d=d: fit(d)) for key, d in train_sets.items()})
+    models = TR.fit_all({key: (lambda d=d: fit(d)) for key, d in train_sets.items()}, workers)
     out = None
     for (h, ds), model in sorted(models.items()):
         part = TR.positive_probability(model, targets.filter(F.col("dataset_id") == ds)).select(
@@ -112,7 +113,7 @@ def _classifier_job(spark: SparkSession, sf_dir: str, fit) -> DataFrame:
 
 def failure_gradient_boosting(spark: SparkSession, sf_dir: str, seed: int = 42) -> DataFrame:
     return _classifier_job(spark, sf_dir, lambda d: TR.fit_gbt_classifier(
-        d, FEATURES, "label", 100, 4, 0.1, seed, weight="weight"))
+        d, FEATURES, "label", 100, 4, 0.1, seed, weight="weight"), TR.BOOSTING_WORKERS)
 
 
 def failure_random_forest(spark: SparkSession, sf_dir: str, seed: int = 42) -> DataFrame:
@@ -210,14 +211,16 @@ def cox_features(spark: SparkSession, sf_dir: str, limit: int = 40) -> dict[str,
 
 def fit_cox_models(spark: SparkSession, sf_dir: str, penalizer: float = 0.05) -> dict[str, SV.CoxModel]:
     rows = survival_training_rows(spark, sf_dir).cache()
-    models = {}
-    for ds, feats in sorted(cox_features(spark, sf_dir).items()):
+
+    def fit(ds: str, feats: list[str]) -> SV.CoxModel:
         part = rows.filter(F.col("dataset_id") == ds).fillna(0.0, subset=feats)
         model = SV.fit_cox(part, feats, "duration", "event", penalizer)
         risk_rows = part.select("dataset_id", "duration", "event", model.risk().alias("_risk"))
         conc = M.censored_concordance(risk_rows, ["dataset_id"], "duration", "event", "_risk").first()
         model.concordance = conc["c_index"] if conc else None
-        models[ds] = model
+        return model
+
+    models = TR.fit_all({ds: (lambda ds=ds, feats=feats: fit(ds, feats)) for ds, feats in sorted(cox_features(spark, sf_dir).items())})
     rows.unpersist()
     return models
 
