@@ -19,16 +19,6 @@ def nans_to_nulls(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.select(*[nan_to_null(F.col(c)).alias(c) if c in targets else F.col(c) for c in df.columns])
 
 
-def round_half_even(col: Column, digits: int = 0) -> Column:
-    """Round half to even, like Python's ``round`` on the decimal value."""
-    return F.bround(col, digits)
-
-
-def format_fixed(col: Column, digits: int) -> Column:
-    """Fixed-point text after half-to-even rounding (``'%.0f'`` would round half up)."""
-    return F.format_string(f"%.{digits}f", F.bround(col, digits))
-
-
 def is_finite(col: Column) -> Column:
     return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
 

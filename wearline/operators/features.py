@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..schema import INFORMATIVE_SENSORS, LAGS, MACHINE, ROLL_WINDOWS, SENSORS, SPECTRAL_SENSORS, SPECTRAL_WINDOW
+from ..schema import INFORMATIVE_SENSORS, LAGS, MACHINE, ROLL_WINDOWS, SPECTRAL_WINDOW
 from .sequence import Sequence, bucket_of, frame_is_complete
 
 
@@ -25,14 +25,6 @@ def rolling_std_col(s: str, seq: Sequence, k: int) -> Column:
     return F.coalesce(F.stddev_samp(s).over(seq.frame(k)), F.lit(0.0))
 
 
-def rolling_slope_col(s: str, seq: Sequence, k: int) -> Column:
-    """Least-squares slope against row position; 0 below two rows or with any NULL in the frame."""
-    spec = seq.frame(k)
-    ok = (F.count(F.lit(1)).over(spec) >= 2) & frame_is_complete(s, spec)
-    return F.when(ok, F.coalesce(F.regr_slope(F.col(s), F.col("pos").cast("double")).over(spec),
-                                 F.lit(0.0))).otherwise(F.lit(0.0))
-
-
 def spectral_power_col(s: str, seq: Sequence, k: int = SPECTRAL_WINDOW) -> Column:
     """Mean squared magnitude of the real FFT of the de-meaned frame, over its
     ``floor(n/2) + 1`` non-negative frequencies.
@@ -179,14 +171,6 @@ def to_long(df: DataFrame, keys: list[str], sensors: list[str], fields: dict[str
               .select(*keys, "_x.sensor", *[f"_x.{out}" for out in fields]))
 
 
-def all_sensors() -> list[str]:
-    return list(SENSORS)
-
-
-def default_spectral() -> list[str]:
-    return list(SPECTRAL_SENSORS)
-
-
 def add_rolling_slopes(seq: Sequence, df: DataFrame, sensors: list[str], windows=ROLL_WINDOWS,
                        name: str = "{s}_roll{k}_slope") -> DataFrame:
     """Trailing least-squares slopes for several frame sizes from running sums.

@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schema import CYCLE_KEY, HORIZONS, MACHINE, RUL_CAP
+from ..schema import HORIZONS, MACHINE, RUL_CAP
 from .sequence import with_positions
 
 log = logging.getLogger(__name__)
@@ -106,11 +106,3 @@ def survival_labels(rows: DataFrame) -> DataFrame:
             .withColumn("duration", F.col("cycle").cast("double"))
             .withColumn("event", ((F.col("split") == "train") & (F.col("cycle") == F.col("last_cycle"))).cast("int"))
             .drop("last_cycle"))
-
-
-def label_columns(horizons=HORIZONS) -> list[str]:
-    return ["rul"] + [f"failure_{h}" for h in horizons]
-
-
-def keys() -> list[str]:
-    return list(CYCLE_KEY)

@@ -7,10 +7,10 @@ baselines hold one row per machine and are joined, never broadcast blindly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..schema import CYCLE_KEY, MACHINE, SETTINGS
+from ..schema import MACHINE, SETTINGS
 from .features import to_long
 
 BASELINE_CYCLES = 5
@@ -173,11 +173,3 @@ def apply_regime_scalers(rows: DataFrame, scalers: DataFrame, sensors: list[str]
     for s in sensors:
         out.append(F.when(active, (F.col(s) - F.col(f"{s}__mu")) / F.col(f"{s}__sd")).otherwise(F.col(s)).alias(s))
     return joined.select(*[c for c in rows.columns if c not in sensors], *out)
-
-
-def keys() -> list[str]:
-    return list(CYCLE_KEY)
-
-
-def session_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.sequence import bucket_of
-from ..schema import CYCLE_KEY, MACHINE, SENSORS, SETTINGS
+from ..schema import CYCLE_KEY, MACHINE, SENSORS
 from ..session import work_dir
 from ..sources import curated as C
 from ..sources import tables as T
@@ -94,7 +94,3 @@ SELECT raw.dataset_id, raw.split, raw_rows, raw_rows - nd AS exact_repeats, coal
 FROM raw JOIN dc USING (dataset_id, split) LEFT JOIN corr USING (dataset_id, split) LEFT JOIN late USING (dataset_id, split)
 LEFT JOIN gaps USING (dataset_id, split) LEFT JOIN nulls USING (dataset_id, split)
 """
-
-
-def settings_and_sensors() -> list[str]:
-    return SETTINGS + SENSORS
