@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.shared import broadcast_if_small, connected_components
+from wearline.llm.shared import ARRAYS, broadcast_if_small, connected_components, packed_arrays, sum_arrays
 from wearline.llm.words import mix, slices, word_hashes
 from wearline.session import materialize
 
 COUNTERS = 2**20
-BLOCK = 2**14
+BLOCK = 2**10
 MAPS = 4
 
 
@@ -70,17 +70,12 @@ def count_ngrams(texts: DataFrame, n: int) -> np.ndarray:
             for part in slices(rows):
                 for grams in ngram_sets(rows[part], n):
                     np.add.at(total, _counter(grams), 1)
-        blocks = total.reshape(-1, BLOCK)
-        yield pa.record_batch({"block": pa.array(range(len(blocks)), pa.int32()), "counts": pa.array([b.tolist() for b in blocks], pa.list_(pa.int64()))})
+        yield from packed_arrays(dict(enumerate(total.reshape(-1, BLOCK))))
 
-    parts = texts.mapInArrow(count, "block int, counts array<long>")
-    cells = parts.select("block", F.posexplode("counts").alias("at", "n")).where("n > 0").groupBy("block", "at").agg(F.sum("n").alias("n"))
-    packed = cells.groupBy("block").agg(F.collect_list(F.struct("at", "n")).alias("cells"))
-    out = np.zeros(COUNTERS, np.int64)
-    for row in packed.toLocalIterator():
-        at, size = np.array(row["cells"], np.int64).T
-        out[row["block"] * BLOCK + at] = size
-    return out
+    out = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint32)
+    for row in sum_arrays(texts.mapInArrow(count, ARRAYS)).collect():
+        out[row["block"]] = np.minimum(np.frombuffer(row["counts"], np.int64), 2**32 - 1)
+    return out.ravel()
 
 
 def parity_maps(grams: np.ndarray) -> list[int]:
@@ -178,7 +173,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
     pairs = materialize(pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct(), "shingle-pairs")
     wanted = pairs.select(F.col("a").alias("row_key")).union(pairs.select("b")).distinct()
     found = texts.join(broadcast_if_small(wanted), "row_key", "left_semi")
-    found = materialize(found, "shingle-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
