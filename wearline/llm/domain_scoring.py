@@ -11,11 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.shared import broadcast_if_small
+from wearline.llm.shared import ARRAYS, broadcast_if_small, packed_arrays, sum_arrays
 from wearline.llm.words import HashTable, slices, word_hashes
+from wearline.session import materialize
 
 WORDS, OTHERS = 1536, 511
 SMOOTHING = 50.0
@@ -57,31 +59,46 @@ def loss_differences(texts: DataFrame, table: HashTable) -> np.ndarray:
     """Background loss less target loss for each pair of vocabulary numbers, counted over all of ``texts`` (text, target)."""
     size = WORDS + OTHERS + 1
 
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, size * size), np.int64)
         for batch in batches:
-            rows, target = batch["text"].tolist(), batch["target"].to_numpy(bool)
+            rows, target = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), bool)
             for part in slices(rows):
                 words, begins = _word_numbers(rows[part], table)
                 cells = _cells(words, begins)
                 total[0] += np.bincount(cells, minlength=size * size)
                 total[1] += np.bincount(cells[np.repeat(target[part], np.diff(begins))], minlength=size * size)
-        some = np.flatnonzero(total[0])
-        for k in range(0, len(some), 100_000):
-            at = some[k: k + 100_000]
-            yield pd.DataFrame({"cell": at, "everywhere": total[0, at], "in_target": total[1, at]})
-
-    # At most one row for each pair of vocabulary numbers reaches the driver.
-    counts = (texts.mapInPandas(tally, "cell int, everywhere long, in_target long").groupBy("cell")
-              .agg(F.sum("everywhere").alias("everywhere"), F.sum("in_target").alias("in_target")).toPandas())
-    logs = []
-    for column in ("everywhere", "in_target"):
-        n = np.zeros(size * size)
-        n[counts["cell"].to_numpy(np.int64)] = counts[column]
-        n = n.reshape(size, size)
-        single = (n.sum(0) + 1) / (n.sum() + size)
-        logs.append(np.log((n + SMOOTHING * single) / (n.sum(1, keepdims=True) + SMOOTHING)))
-    return (logs[1] - logs[0]).astype(np.float32).ravel()
+        by_word = total.reshape(2, size, size).swapaxes(0, 1)  # a pair of rows for each word that comes before
+        yield from packed_arrays({k: by_word[k] for k in np.flatnonzero(by_word.any((1, 2))).tolist()})
+
+    pairs = materialize(sum_arrays(texts.select("text", "target").mapInArrow(tally, ARRAYS)), "word-pairs")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2 * size, np.int64)
+        for batch in batches:
+            for counts in batch.column(1).to_pylist():
+                total += np.frombuffer(counts, np.int64)
+        yield from packed_arrays({0: total})
+
+    single = np.zeros((2, size))
+    for row in sum_arrays(pairs.mapInArrow(add_up, ARRAYS)).collect():
+        single += np.frombuffer(row["counts"], np.int64).reshape(2, size)
+    single = (single + 1) / (single.sum(1, keepdims=True) + size)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for counts in batch.column(1).to_pylist():
+                n = np.frombuffer(counts, np.int64).reshape(2, size)
+                logs = np.log((n + SMOOTHING * single) / (n.sum(1, keepdims=True) + SMOOTHING))
+                found.append((logs[1] - logs[0]).astype(np.float32).tobytes())
+            yield pa.record_batch({"block": batch.column(0), "counts": pa.array(found, pa.binary())})
+
+    # One row for each word of the vocabulary, whatever the corpus; words never seen before another have no pair.
+    out = np.tile((np.log(single[1]) - np.log(single[0])).astype(np.float32), (size, 1))
+    for row in pairs.mapInArrow(compare, ARRAYS).toLocalIterator():
+        out[row["block"]] = np.frombuffer(row["counts"], np.float32)
+    return out.ravel()
 
 
 def score_domain(docs: DataFrame, target: DataFrame, row_key: str = "doc_id", text: str = "text") -> DataFrame:
