@@ -18,3 +18,23 @@ def test_target_like_texts_score_higher(spark):
     assert min(scores[k] for k in range(201, 400, 2)) > 0 > max(scores[k] for k in range(0, 400, 2))
     assert score_domain(docs.where("doc_id < 0"), target).count() == 0
     assert score_domain(docs, target.where("doc_id < 0")).count() == len(rows)
+
+
+def test_rare_words_are_told_apart(spark):
+    """3,000 rare words of each domain beside 2,000 frequent ones that both share."""
+    rng = random.Random(9)
+    common = [f"c{k}" for k in range(2000)]
+    rows = [(k, " ".join(rng.choices(common, k=150) + rng.choices([f"{'sea' if k % 2 else 'pan'}{n}" for n in range(3000)], k=20))) for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    target = spark.createDataFrame([(k,) for k in range(1, 1500, 2)], "doc_id long")
+    scores = {r.doc_id: r.score for r in score_domain(docs, target).collect()}
+    assert min(scores[k] for k in range(1501, 3000, 2)) > max(scores[k] for k in range(0, 3000, 2))
+
+
+def test_pieces_give_the_same_scores(spark, monkeypatch):
+    rng = random.Random(10)
+    docs = spark.createDataFrame([(k, " ".join(rng.choices("abcdefghij", k=30))) for k in range(300)], "doc_id long, text string")
+    target = docs.where("doc_id < 50").select("doc_id")
+    whole = {r.doc_id: (r.n_words, round(r.score, 9)) for r in score_domain(docs, target).collect()}
+    monkeypatch.setattr("wearline.llm.domain_scoring.PIECE_CHARS", 2000)
+    assert {r.doc_id: (r.n_words, round(r.score, 9)) for r in score_domain(docs, target).collect()} == whole
