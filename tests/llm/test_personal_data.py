@@ -46,6 +46,17 @@ def test_account_numbers_and_context(spark):
     assert by_text[texts[2]][0][2] > by_text[texts[3]][0][2]
 
 
+def test_account_numbers_beside_capitals_and_digits(spark):
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
+    texts = {f"IBAN {german} BIC COBADEFF": [german], f"{british} Please pay": [british], f"Konto {german} 250 EUR": [german],
+             f"Ref AB12 {german}": [german], f"{british} {german} {british}": [british, german, british], f"{british}X": [],
+             "NO93 8601 1117 947 NOK": ["NO93 8601 1117 947"], "MT84 MALT 0110 0001 2345 MTLC AST0 01S OK": ["MT84 MALT 0110 0001 2345 MTLC AST0 01S"]}
+    rows = find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"), out="found").collect()
+    for r in rows:
+        found = [x for x in r["found"] if x.kind == "iban"]
+        assert [x.value for x in found] == texts[r["text"]] and all(r["text"][x.start: x.end] == x.value for x in found), r["text"]
+
+
 def test_odd_rows(spark):
     long_text = "7" * 200_000 + " a@b.cd " + "x" * 200_000
     rows = [(1, None, "x"), (2, "", "x"), (3, long_text, None), (4, "a@b.cd", "x"), (4, "a@b.cd", "x")]

@@ -16,7 +16,17 @@ EMAIL = (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"(?<![0-9])(?<![0-9][ -])(?=[0-9](?:[ -]?[0-9]){11})[0-9]++(?:[ -][0-9]++)*+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])"
+# Account numbers are as long as their country says, so that a capitalised word after one isn't taken for
+# a part of it. Numbers of countries not listed here go on for as long as letters and digits do.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?: ?[A-Z0-9]){11})"
+WHOLE_IBAN = ("^(?:" + "|".join(f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in IBAN_LENGTHS.items())
+              + f"|(?!{'|'.join(IBAN_LENGTHS.values())})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}+)(?![A-Za-z0-9])")
 
 KINDS = ["email", "ip", "card", "phone", "iban"]
 CONTEXT = {
@@ -44,6 +54,22 @@ def _located(text: Column, pattern: str) -> Column:
     return F.aggregate(parts, start, step, lambda seen: seen["found"])
 
 
+def _whole_ibans(text: Column, starts: Column) -> Column:
+    """The account number that begins at each of ``starts``; empty where there is none."""
+    return F.transform(starts, lambda x: F.struct(x["start"].alias("start"), F.regexp_extract(
+        F.substring(text, x["start"] + 1, F.lit(68)), WHOLE_IBAN, 0).alias("value")))
+
+
+def _apart(spans: Column) -> Column:
+    """``spans`` without those that begin inside an earlier one."""
+    def step(kept, x):
+        last = F.try_element_at(kept, F.lit(-1))
+        inside = F.coalesce(x["start"] < last["start"] + F.length(last["value"]), F.lit(False))
+        return F.when(inside, kept).otherwise(F.concat(kept, F.array(x)))
+
+    return F.aggregate(spans, F.expr("cast(array() as array<struct<start:int,value:string>>)"), step)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -99,7 +125,12 @@ def _score(kind: str, text: Column, start: Column, value: Column) -> Column:
 
 
 def _spans_of(text: Column, kind: str, rank: int, pattern: str) -> Column:
-    valid = F.filter(_located(text, pattern), lambda x: _confirmed(kind, x["value"]))
+    found = _located(text, pattern)
+    if kind == "iban":
+        found = _whole_ibans(text, found)
+    valid = F.filter(found, lambda x: _confirmed(kind, x["value"]))
+    if kind == "iban":
+        valid = _apart(valid)
     return F.transform(valid, lambda x: F.struct(
         x["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
         (x["start"] + F.length(x["value"])).alias("end"), x["value"].alias("value"),
