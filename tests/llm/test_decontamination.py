@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from wearline.llm.decontamination import find_passages, remove_passages
+from wearline.llm.decontamination import find_passages, passage_indexes, remove_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -70,3 +70,13 @@ def test_empty_tables(spark, made):
     table, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string")
     assert find_passages(table.where("doc_id < 0"), benchmark).count() == 0
     assert find_passages(table, benchmark.where("item_id = ''")).where("n_hit > 0").count() == 0
+
+
+def test_several_indexes_find_and_cut_the_same(spark, made, monkeypatch):
+    docs, items = made
+    table = spark.createDataFrame([(k, t, len(t or "")) for k, t in docs], "doc_id long, text string, n_chars long")
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    results = lambda: [sorted(map(tuple, f(table, benchmark).collect()), key=str) for f in (find_passages, remove_passages)]
+    whole = results()
+    monkeypatch.setattr("wearline.llm.decontamination.INDEX_WORDS", 250)
+    assert len(passage_indexes(benchmark)) > 2 and results() == whole

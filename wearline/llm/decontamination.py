@@ -1,7 +1,8 @@
 """Find and remove passages of benchmark items in training texts.
 
-The items' words form one generalised suffix automaton, small enough for every task. Each document's
-words stream through it; the length of the longest match at each word shows where passages occur.
+The items' words form a generalised suffix automaton. Each document's words stream through it; the length
+of the longest match at each word shows where passages occur. Items too many for one automaton in every
+task are dealt to several; documents are scanned with each in turn and what they find is put together.
 """
 
 from __future__ import annotations
@@ -11,13 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.words import ALNUM, HashTable, slices, word_hashes
+from wearline.session import materialize
 
 WINDOW = 10
-MAX_ITEM_WORDS = 5_000_000
+INDEX_WORDS = 250_000
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 
 
@@ -29,8 +32,6 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[object, str | None]], window: int = WINDOW):
         hashes, begins = word_hashes([text for _, text in items], ALNUM)
-        if len(hashes) > MAX_ITEM_WORDS:
-            raise ValueError(f"the items have {len(hashes)} words; split them into sets of up to {MAX_ITEM_WORDS} and run one after the other")
         self.window, self.vocabulary = window, HashTable(max(10, int(2 * len(hashes) + 1).bit_length()))
         self.vocabulary.add(np.unique(hashes))
         words = self.vocabulary.find(hashes)
@@ -126,10 +127,38 @@ class PassageIndex:
                 yield self.scan(words[a:b])
 
 
-def passage_index(benchmark: DataFrame, item_key: str = "item_id", text: str = "text", window: int = WINDOW) -> PassageIndex:
-    """Index of all items. Test sets are bounded by the people who write them; a larger one than memory allows is refused."""
-    rows = benchmark.select(item_key, text).limit(MAX_ITEM_WORDS).collect()
-    return PassageIndex([(r[0], r[1]) for r in rows], window)
+def passage_indexes(benchmark: DataFrame, item_key: str = "item_id", text: str = "text", window: int = WINDOW) -> list[Broadcast]:
+    """Indexes that together hold all items, each of about ``INDEX_WORDS`` words, built one after the other."""
+    rows = benchmark.select(F.col(item_key).alias("item"), F.col(text).alias("text"))
+    words = rows.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")))).first()[0] or 0
+    parts = 1 + words // INDEX_WORDS
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("item", "text"), F.lit(parts)))
+    context = benchmark.sparkSession.sparkContext
+    return [context.broadcast(PassageIndex([(r["item"], r["text"]) for r in dealt.where(F.col("part") == part).collect()], window))
+            for part in range(parts)]
+
+
+def _scan(index: PassageIndex, batch: pd.DataFrame, text: str) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Words of each text in passages and sorted keys of their items, with those that ``_hit`` and ``_items`` hold already."""
+    for (hit, items), before, known in zip(index.scan_texts(batch[text].tolist()), batch["_hit"], batch["_items"], strict=True):
+        yield hit if before is None else hit | np.frombuffer(before, bool), sorted({*known, *(str(i) for i in items if i is not None)})
+
+
+def _marked(docs: DataFrame, indexes: list[Broadcast], text: str) -> DataFrame:
+    """``docs`` with ``_hit``, a byte for each word that tells if it lies in a passage, and ``_items``.
+
+    Each index has a written table of its own, so that a task holds one index at a time. Without indexes
+    ``_hit`` is null.
+    """
+    rows = docs.withColumns({"_hit": F.lit(None).cast("binary"), "_items": F.expr("cast(array() as array<string>)")})
+    for index in indexes:
+        def scan(batches: Iterator[pd.DataFrame], index: Broadcast = index) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                found = list(_scan(index.value, batch, text))
+                yield batch.assign(_hit=[hit.tobytes() for hit, _ in found], _items=[items for _, items in found])
+
+        rows = materialize(rows.mapInPandas(scan, rows.schema), "passage-marks")
+    return rows
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, row_key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -139,16 +168,53 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, row_key: str = "doc_id"
     concerned as sorted strings. Null texts have no words. An item with a null key counts for ``n_hit``
     but isn't listed; rows that repeat an item add nothing.
     """
-    index = docs.sparkSession.sparkContext.broadcast(passage_index(benchmark))
+    *others, index = passage_indexes(benchmark)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = list(index.value.scan_texts(batch["text"].tolist()))
+            found = list(_scan(index.value, batch, "text"))
             yield pd.DataFrame({"row_key": batch["row_key"], "n_words": [len(hit) for hit, _ in found], "n_hit": [int(hit.sum()) for hit, _ in found],
-                                "items": [sorted(str(i) for i in items if i is not None) for _, items in found]})
+                                "items": [items for _, items in found]})
 
     rows = docs.select(F.col(row_key).cast("long").alias("row_key"), F.col(text).alias("text"))
-    return rows.mapInPandas(scan, "row_key long, n_words long, n_hit long, items array<string>").withColumnRenamed("row_key", row_key)
+    return _marked(rows, others, "text").mapInPandas(scan, "row_key long, n_words long, n_hit long, items array<string>").withColumnRenamed("row_key", row_key)
+
+
+def _cut(value: str, hit: np.ndarray) -> str:
+    """``value`` without the words marked in ``hit`` and what stands between them."""
+    spans = [m.span() for m in WORD.finditer(value)]
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
+    at, parts = 0, []
+    for a, b in zip(edges[::2], edges[1::2], strict=True):
+        parts.append(value[at: spans[a][0]])
+        at = spans[b - 1][1]
+    return " ".join([*parts, value[at:]])
+
+
+def _remove_in_rounds(docs: DataFrame, indexes: list[Broadcast], text: str, max_share: float) -> DataFrame:
+    """``remove_passages`` for several indexes: all of them mark the texts, then passages are cut, until no text has any."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hits = [np.frombuffer(hit, bool) for hit in batch["_hit"]]
+            size = np.where(batch["_size"] < 0, [len(hit) for hit in hits], batch["_size"])
+            removed = batch["_removed"] + [int(hit.sum()) for hit in hits]
+            texts = pd.Series([_cut(t, hit) for t, hit in zip(batch[text], hits, strict=True)], index=batch.index, dtype=object)
+            batch = batch.assign(**{text: texts, "_size": size, "_removed": removed})
+            if "n_chars" in batch:
+                batch["n_chars"] = texts.map(len)
+            yield batch[removed <= max_share * size].drop(columns=["_hit", "_items"])
+
+    rows = docs.withColumns({"_size": F.lit(-1).cast("long"), "_removed": F.lit(0).cast("long")})
+    clean = None
+    while True:
+        marked, has_passage = _marked(rows, indexes, text), F.expr("contains(_hit, X'01')")
+        done = marked.where(~has_passage).select(*docs.columns)
+        clean = done if clean is None else clean.union(done)
+        left = marked.where(has_passage)
+        if left.isEmpty():
+            return clean
+        rows = materialize(left.mapInPandas(cut, rows.schema), "passage-cuts")
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", max_share: float = 0.5) -> DataFrame:
@@ -158,7 +224,10 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", m
     are cut, again until none is left, and ``n_chars``, where there is such a column, is counted anew.
     Clean documents, null texts among them, stay as they are.
     """
-    index = docs.sparkSession.sparkContext.broadcast(passage_index(benchmark))
+    indexes = passage_indexes(benchmark)
+    if len(indexes) > 1:
+        return _remove_in_rounds(docs, indexes, text, max_share)
+    index = indexes[0]
 
     def clean(value: str, hit: np.ndarray) -> str | None:
         size = len(hit)
@@ -167,13 +236,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", m
             removed += int(hit.sum())
             if removed > max_share * size:
                 return None
-            spans = [m.span() for m in WORD.finditer(value)]
-            edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
-            at, parts = 0, []
-            for a, b in zip(edges[::2], edges[1::2], strict=True):
-                parts.append(value[at: spans[a][0]])
-                at = spans[b - 1][1]
-            value = " ".join([*parts, value[at:]])
+            value = _cut(value, hit)
             hit = next(index.value.scan_texts([value]))[0]
         return value
 
