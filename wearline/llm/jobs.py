@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.llm import decontamination, domain_scoring, main_text, mixing, near_duplicates, personal_data, quality
+from wearline.llm import byte_pairs, decontamination, domain_scoring, main_text, mixing, near_duplicates, personal_data, quality
 from wearline.llm import token_counts as counting
 from wearline.llm import token_files, vector_neighbours
 from wearline.session import table_path
@@ -71,6 +71,15 @@ def write_and_read_tokens(docs: DataFrame) -> DataFrame:
     return token_files.read_documents(token_files.write_token_files(docs, tokenizer_file("word_bpe_49k.json"), END_ID))
 
 
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Token count of every document, and digests of its ids and of the text they decode to."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json")
+    coded = byte_pairs.encode_texts(_table(spark, tables, "documents").select("doc_id", "text"), vocabulary)
+    return byte_pairs.decode_ids(coded.select("doc_id", "ids"), vocabulary).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def domain_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How much every document reads like those labelled good, compared with all documents."""
     good = _table(spark, tables, "labels").where("quality = 1")
