@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import functools
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ from wearline.llm.words import slices
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Beyond these characters libraries disagree on what a letter is, so the tokenizer's own cutter is asked.
 RARE = regex.compile(r"[^\x00-ԯ -⁯]")
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 200_000
+PART_ROWS = 512
 STACKED_LEAVES = 2**14
 NONE = np.iinfo(np.int64).max
 
@@ -196,6 +197,12 @@ def _load(path: str) -> BytePairs:
     return BytePairs(path)
 
 
+def _in_parts(batch: pa.Array, convert: Callable[[list], list], kind: pa.DataType) -> pa.Array:
+    """``convert`` applied to a few rows at a time, so that only those are held as Python objects."""
+    parts = [pa.array(convert(batch.slice(k, PART_ROWS).to_pylist()), kind) for k in range(0, len(batch), PART_ROWS)]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", out: str = "ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` in the binary column ``out``, as little-endian 32-bit integers.
 
@@ -203,10 +210,11 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", out: str
     no ids. A column named ``out`` is replaced; rows stay one for one.
     """
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pairs = _load(vocabulary)
         for batch in batches:
-            yield pd.Series([ids.astype("<u4").tobytes() for ids in _load(vocabulary).encode(batch.tolist())], dtype=object)
+            yield _in_parts(batch, lambda texts: [ids.astype("<u4").tobytes() for ids in pairs.encode(texts)], pa.binary())
 
     return docs.withColumn(out, encode(F.col(text)))
 
@@ -217,9 +225,10 @@ def decode_ids(rows: DataFrame, vocabulary: str, ids: str = "ids", out: str = "d
     Null ids give an empty text.
     """
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pairs = _load(vocabulary)
         for batch in batches:
-            yield pd.Series([_load(vocabulary).decode(np.frombuffer(b or b"", "<u4").tolist()) for b in batch], dtype=object)
+            yield _in_parts(batch, lambda packed: [pairs.decode(np.frombuffer(b or b"", "<u4").tolist()) for b in packed], pa.string())
 
     return rows.withColumn(out, decode(F.col(ids)))
