@@ -2,13 +2,16 @@
 
 All features of a table are built in one projection over shared window specs of
 a :class:`~wearline.operators.sequence.Sequence`, so the rows are shuffled and
-sorted once for every family. No Python runs per row: the least-squares slope is
+sorted once for every family; :func:`engineer` builds the full table of all families from
+array frames. In the queries of one family no Python runs: the least-squares slope is
 ``regr_slope`` against the row position and the FFT power has a closed form
 (Parseval), both guarded so a frame holding a NULL gives 0 as a whole.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,33 +137,63 @@ def feature_columns(sensors: list[str], spectral: list[str], windows=ROLL_WINDOW
     return names
 
 
-def engineer(rows: DataFrame, sensors: list[str] | None = None, spectral: list[str] | None = None,
-             windows=ROLL_WINDOWS, lags=LAGS, with_delta: bool = True, with_slope: bool = True,
-             with_spectral: bool = True, with_degradation: bool = True,
-             keys: list[str] | None = None) -> DataFrame:
-    """All window features of the given sensors in one projection (13 per sensor plus spectral)."""
+def window_features(x: np.ndarray, spectral: list[int]) -> dict[str, np.ndarray]:
+    """Trailing-frame features of consecutive rows ``x`` (rows by sensors, NaN for missing), all from one set of frames.
+
+    Keys are name endings; values have the shape of ``x``, or one column per position in ``spectral`` for the power.
+    """
+    rows, sensors = x.shape
+    longest = max(*ROLL_WINDOWS, SPECTRAL_WINDOW)
+    padded = np.concatenate([np.full((longest - 1, sensors), np.nan), x])
+    out = {}
+    for k in sorted({*ROLL_WINDOWS, SPECTRAL_WINDOW}):
+        frames = np.lib.stride_tricks.sliding_window_view(padded, k, axis=0)[longest - k:]
+        known = ~np.isnan(frames)
+        count = known.sum(-1)
+        size = np.minimum(np.arange(1, rows + 1), k)[:, None]
+        mean = np.where(known, frames, 0).sum(-1) / np.where(count, count, np.nan)
+        off = np.where(known, frames - mean[..., None], 0)
+        squares = (off * off).sum(-1)
+        if k in ROLL_WINDOWS:
+            trend = off @ np.arange(k) / np.maximum(size * (size * size - 1.0) / 12, 1)
+            out[f"roll{k}_mean"] = mean
+            out[f"roll{k}_std"] = np.where(count > 1, np.sqrt(squares / np.maximum(count - 1, 1)), 0)
+            out[f"roll{k}_slope"] = np.where((count == size) & (size > 1), trend, 0)
+        if k == SPECTRAL_WINDOW:
+            nyquist = np.where(size % 2 == 0, (off @ (-1.0) ** np.arange(k)) ** 2, 0)
+            power = (size * squares + nyquist) / 2 / (size // 2 + 1)
+            out[f"spectral{k}_power"] = np.where((count == size) & (size >= 4), power, 0)[:, spectral]
+    for n in LAGS:
+        out[f"lag{n}"] = padded[longest - 1 - n: longest - 1 - n + rows]
+    out["delta1"] = x - padded[longest - 2: longest - 2 + rows]
+    return out
+
+
+def engineer(rows: DataFrame, sensors: list[str] | None = None, spectral: list[str] | None = None) -> DataFrame:
+    """``rows`` with all features of :func:`feature_columns` and the degradation index.
+
+    Each chunk of a machine's rows goes through :func:`window_features` once, instead of some 300 window expressions.
+    """
     sensors = sensors if sensors is not None else INFORMATIVE_SENSORS
-    spectral = [s for s in (spectral if spectral is not None else sensors[:5]) if s in rows.columns]
-    keys = keys or MACHINE
-    halo = max([k - 1 for k in windows] + list(lags) + [1, SPECTRAL_WINDOW - 1])
-    if with_degradation:
-        # whole-history statistics come from the input rows, so the window stage runs once
-        rows = degradation_index(rows, sensors, keys)
-    seq = Sequence(rows, halo, keys=keys, positioned="pos" in rows.columns)
-    cols: list[Column] = []
-    for s in sensors:
-        for k in windows:
-            cols += [rolling_mean_col(s, seq, k).alias(f"{s}_roll{k}_mean"),
-                     rolling_std_col(s, seq, k).alias(f"{s}_roll{k}_std")]
-        cols += [lag_col(s, seq, n).alias(f"{s}_lag{n}") for n in lags]
-        if with_delta:
-            cols.append(delta_col(s, seq).alias(f"{s}_delta1"))
-    if with_spectral:
-        cols += [spectral_power_col(s, seq).alias(f"{s}_spectral{SPECTRAL_WINDOW}_power") for s in spectral]
-    staged = seq.df.select("*", *cols)
-    if with_slope:
-        staged = add_rolling_slopes(seq, staged, sensors, windows)
-    return seq.finish(staged)
+    spectral = [s for s in (spectral if spectral is not None else sensors[:5]) if s in sensors]
+    seq = Sequence(degradation_index(rows, sensors), max(*ROLL_WINDOWS, SPECTRAL_WINDOW) - 1, positioned="pos" in rows.columns)
+    names, places = feature_columns(sensors, spectral), [sensors.index(s) for s in spectral]
+
+    def derive(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by("pos")
+        x = np.stack([chunk[s].to_numpy() for s in sensors], axis=1).astype(float)
+        own = np.flatnonzero(~chunk["_halo"].to_numpy())
+        found = {}
+        for ending, values in window_features(x, places).items():
+            for s, column in zip(spectral if "power" in ending else sensors, values[own].T, strict=True):
+                found[f"{s}_{ending}"] = pa.array(column, from_pandas=True)
+        chunk = chunk.take(pa.array(own))
+        for name in names:
+            chunk = chunk.append_column(name, found[name])
+        return chunk
+
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in seq.df.schema), *(f"{n} double" for n in names)])
+    return seq.df.groupBy(*MACHINE, "_chunk").applyInArrow(derive, schema).drop("_chunk", "_halo")
 
 
 def to_long(df: DataFrame, keys: list[str], sensors: list[str], fields: dict[str, str]) -> DataFrame:

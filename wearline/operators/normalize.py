@@ -7,14 +7,19 @@ baselines hold one row per machine and are joined, never broadcast blindly.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import MACHINE, SETTINGS
+from ..session import materialize
 from .features import to_long
 
 BASELINE_CYCLES = 5
 MAX_CENTROIDS = 10_000
+START_POINTS = 2_000
+MAX_STEPS = 50
 
 
 def round2(col: Column) -> Column:
@@ -35,34 +40,59 @@ def rounded_setting_points(train_rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("weight"))
 
 
+def _first_centroids(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """``k`` of the ``points`` (x, y, z, weight), each drawn by its weighted squared distance to those before."""
+    xyz, chosen = points[:, :3], [rng.choice(len(points), p=points[:, 3] / points[:, 3].sum())]
+    while len(chosen) < k:
+        far = points[:, 3] * ((xyz[:, None] - xyz[chosen]) ** 2).sum(-1).min(1)
+        chosen.append(rng.choice(len(points), p=far / far.sum()) if far.sum() > 0 else chosen[0])
+    return xyz[chosen]
+
+
 def fit_regimes(train_rows: DataFrame, regimes: dict[str, int], seed: int = 42, starts: int = 10) -> DataFrame:
-    """k-means per dataset on rounded settings weighted by row count; best of ``starts`` seeds.
+    """k-means per dataset on rounded settings weighted by row count; the cheapest of ``starts`` starts.
 
-    Points are first reduced to distinct rounded setting triplets, so each fit runs on a
-    table whose size is bounded by the number of distinct operating points.
+    Rows are first reduced to distinct rounded setting triplets. All starts of all datasets then advance
+    together, with one aggregate over those points per step. Starts are drawn from at most
+    ``START_POINTS`` points of a dataset.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
     spark = train_rows.sparkSession
-    points = VectorAssembler(inputCols=SETTINGS, outputCol="features").transform(
-        rounded_setting_points(train_rows)).cache()
+    points = materialize(rounded_setting_points(train_rows.filter(F.col("dataset_id").isin(list(regimes)))).dropna(), "setting-points")
+    order = Window.partitionBy("dataset_id").orderBy(F.xxhash64(*SETTINGS), *SETTINGS)
+    drawn = points.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= START_POINTS).toPandas()
+    centres = {}
+    for dataset, some in drawn.groupby("dataset_id"):
+        table = some.sort_values("_n")[[*SETTINGS, "weight"]].to_numpy()
+        centres[dataset] = np.stack([_first_centroids(table, regimes[dataset], np.random.default_rng(seed + i)) for i in range(starts)])
+
+    costs: dict = {}
+    for _ in range(MAX_STEPS):
+        now = centres
+
+        def assign(batches):
+            for batch in batches:
+                for dataset, some in batch.groupby("dataset_id"):
+                    xyz, weight = some[SETTINGS].to_numpy(), some["weight"].to_numpy()
+                    for start, at in enumerate(now[dataset]):
+                        apart = ((xyz[:, None] - at) ** 2).sum(-1)
+                        near = apart.argmin(1)
+                        sums = [np.bincount(near, w, len(at)) for w in (weight, *(weight * xyz.T), weight * apart.min(1))]
+                        yield pd.DataFrame({"dataset_id": dataset, "start": start, "centre": range(len(at)), **dict(zip("wxyzc", sums, strict=True))})
+
+        sums = (points.mapInPandas(assign, "dataset_id string, start int, centre int, w double, x double, y double, z double, c double")
+                .groupBy("dataset_id", "start", "centre").agg(*(F.sum(c).alias(c) for c in "wxyzc")).toPandas())
+        centres, moved = {d: c.copy() for d, c in now.items()}, 0.0
+        for r in sums[sums["w"] > 0].itertuples():
+            new = np.array([r.x, r.y, r.z]) / r.w
+            moved = max(moved, np.abs(new - centres[r.dataset_id][r.start, r.centre]).max())
+            centres[r.dataset_id][r.start, r.centre] = new
+        costs = sums.groupby(["dataset_id", "start"])["c"].sum().to_dict()
+        if moved < 1e-6:
+            break
     rows = []
-    try:
-        for dataset, k in sorted(regimes.items()):
-            part = points.filter(F.col("dataset_id") == dataset)
-            best = None
-            for i in range(starts):
-                model = KMeans(k=k, seed=seed + i, weightCol="weight", maxIter=100, tol=1e-8).fit(part)
-                cost = model.summary.trainingCost
-                if best is None or cost < best[0]:
-                    best = (cost, model)
-            if best is None:
-                continue
-            for cid, c in enumerate(sorted(best[1].clusterCenters(), key=lambda v: tuple(v))):
-                rows.append((dataset, cid, float(c[0]), float(c[1]), float(c[2])))
-    finally:
-        points.unpersist()
+    for dataset, some in sorted(centres.items()):
+        best = min(range(starts), key=lambda i: costs[dataset, i])
+        rows += [(dataset, k, *map(float, c)) for k, c in enumerate(sorted(some[best].tolist()))]
     return spark.createDataFrame(rows, "dataset_id string, op_cluster int, c1 double, c2 double, c3 double")
 
 
