@@ -17,7 +17,7 @@ def _configs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return T.read_dataset_configs(spark, sf_dir)
 
 
-def _multi_regime(spark: SparkSession, sf_dir: str) -> DataFrame:
+def multi_regime(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _configs(spark, sf_dir).filter(F.col("operating_regimes") > 1).select("dataset_id")
 
 
@@ -62,7 +62,7 @@ def assign_regimes(spark: SparkSession, sf_dir: str, centroids: DataFrame | None
     """Nearest operating-regime centroid per row; fitted on training rows unless given."""
     centroids = centroids if centroids is not None else fit_regimes(spark, sf_dir)
     rows = T.load_current_rows(spark, sf_dir).select(*CYCLE_KEY, *SETTINGS)
-    return N.assign_regimes(rows, centroids, _multi_regime(spark, sf_dir)).select(*CYCLE_KEY, "op_cluster")
+    return N.assign_regimes(rows, centroids, multi_regime(spark, sf_dir)).select(*CYCLE_KEY, "op_cluster")
 
 
 def regime_scaled(spark: SparkSession, sf_dir: str, centroids: DataFrame | None = None,
@@ -71,7 +71,7 @@ def regime_scaled(spark: SparkSession, sf_dir: str, centroids: DataFrame | None
     sensors = sensors or S
     centroids = centroids if centroids is not None else fit_regimes(spark, sf_dir)
     rows = T.load_current_rows(spark, sf_dir).select(*CYCLE_KEY, *SETTINGS, *sensors)
-    multi = _multi_regime(spark, sf_dir)
+    multi = multi_regime(spark, sf_dir)
     z = N.assign_regimes(N.baseline_normalize(rows, sensors), centroids, multi)
     scalers = N.fit_regime_scalers(z.filter(F.col("split") == "train"), sensors)
     scaled_ids = [r[0] for r in multi.collect()]
@@ -84,21 +84,21 @@ def regime_scale(spark: SparkSession, sf_dir: str, centroids: DataFrame | None =
         *CYCLE_KEY, "sensor", "op_cluster", "scaled")
 
 
-def save_preprocessing(rows: DataFrame, centroids: DataFrame, multi: DataFrame, store: str) -> None:
+def save_preprocessing(rows: DataFrame, centroids: DataFrame, multi: DataFrame, store: str, sensors: list[str] = S) -> None:
     """Fit unit baselines and regime scalers on training ``rows`` and write them, with the centroids, to ``store``."""
-    N.unit_baselines(rows, S).write.mode("overwrite").parquet(f"{store}/baselines")
+    N.unit_baselines(rows, sensors).write.mode("overwrite").parquet(f"{store}/baselines")
     baselines = rows.sparkSession.read.parquet(f"{store}/baselines")
-    z = N.assign_regimes(N.baseline_normalize(rows, S, baselines), centroids, multi)
-    N.fit_regime_scalers(z, S).write.mode("overwrite").parquet(f"{store}/scalers")
+    z = N.assign_regimes(N.baseline_normalize(rows, sensors, baselines), centroids, multi)
+    N.fit_regime_scalers(z, sensors).write.mode("overwrite").parquet(f"{store}/scalers")
     centroids.write.mode("overwrite").parquet(f"{store}/centroids")
 
 
-def load_and_apply_preprocessing(rows: DataFrame, multi: DataFrame, store: str) -> DataFrame:
+def load_and_apply_preprocessing(rows: DataFrame, multi: DataFrame, store: str, sensors: list[str] = S) -> DataFrame:
     """``rows`` normalised with what :func:`save_preprocessing` stored; machines unknown to it use their own early rows."""
     read = rows.sparkSession.read
-    z = N.baseline_normalize(rows, S, stored=read.parquet(f"{store}/baselines"))
+    z = N.baseline_normalize(rows, sensors, stored=read.parquet(f"{store}/baselines"))
     z = N.assign_regimes(z, read.parquet(f"{store}/centroids"), multi)
-    return N.apply_regime_scalers(z, read.parquet(f"{store}/scalers"), S, [r[0] for r in multi.collect()])
+    return N.apply_regime_scalers(z, read.parquet(f"{store}/scalers"), sensors, [r[0] for r in multi.collect()])
 
 
 def apply_saved_preprocessing(spark: SparkSession, sf_dir: str, centroids: DataFrame, since: str,
@@ -106,7 +106,7 @@ def apply_saved_preprocessing(spark: SparkSession, sf_dir: str, centroids: DataF
     """Normalise telemetry received from ``since`` on with preprocessing fitted on what came before, saved and reloaded."""
     store = store or work_dir(spark, "preprocessing")
     raw, new = T.read_engine_cycles(spark, sf_dir), F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
-    multi, columns = _multi_regime(spark, sf_dir), [*CYCLE_KEY, *SETTINGS, *S]
+    multi, columns = multi_regime(spark, sf_dir), [*CYCLE_KEY, *SETTINGS, *S]
     save_preprocessing(T.current_rows(raw.filter(~new & (F.col("split") == "train"))).select(*columns), centroids, multi, store)
     wide = load_and_apply_preprocessing(T.current_rows(raw.filter(new)).select(*columns), multi, store)
     return to_long(wide, CYCLE_KEY + ["op_cluster"], S, {"scaled": "{s}"}).select(
