@@ -4,6 +4,7 @@ import pytest
 
 from wearline.plans import drift
 from wearline.plans import telemetry as TM
+from wearline.schema import SENSORS, SETTINGS
 
 from .compare import assert_same, duck
 from .conftest import data_root
@@ -45,3 +46,19 @@ def test_unmatched_machines_have_no_remaining_life(spark):
     rows = TM.last_cycle_per_unit(spark, os.path.join(data_root(), "odd")).filter("split = 'test'").collect()
     known = {r.dataset_id for r in TM.end_labels_by_unit(spark, os.path.join(data_root(), "odd")).collect()}
     assert rows and all((r.rul is None) == (r.dataset_id not in known) for r in rows)
+
+
+def test_end_labels_of_the_wrong_number_are_not_used(spark, tmp_path):
+    """Two made-up datasets of two test machines each; the second one has a single end label."""
+    keys = [(d, "test", u, c) for d in ("ds01", "ds02") for u in (3, 8) for c in (1, 2)]
+    start = "timestamp_ntz'2026-01-01 00:00:00'"
+    cycles = spark.createDataFrame(keys, "dataset_id string, split string, unit_id long, cycle long").selectExpr(
+        "*", *[f"1.5D as {c}" for c in [*SETTINGS, *SENSORS]], f"{start} as received_at")
+    cycles.write.parquet(str(tmp_path / "engine_cycles.parquet"))
+    spark.createDataFrame([("ds01", 5, 10), ("ds01", 2, 40), ("ds02", 1, 7)], "dataset_id string, line_no long, rul long").write.parquet(
+        str(tmp_path / "end_labels.parquet"))
+    scores = spark.read.parquet(os.path.join(data_root(), "sf0.001", "unit_scores.parquet"))
+    scores.limit(0).write.parquet(str(tmp_path / "unit_scores.parquet"))
+    found = {(r.dataset_id, r.unit_id, r.cycle): r.rul_true for r in TM.asset_trajectory(spark, str(tmp_path)).collect()}
+    assert found == {("ds01", 3, 1): 41, ("ds01", 3, 2): 40, ("ds01", 8, 1): 11, ("ds01", 8, 2): 10,
+                     **{("ds02", u, c): None for u in (3, 8) for c in (1, 2)}}

@@ -155,7 +155,7 @@ def window_features(x: np.ndarray, spectral: list[int]) -> dict[str, np.ndarray]
         off = np.where(known, frames - mean[..., None], 0)
         squares = (off * off).sum(-1)
         if k in ROLL_WINDOWS:
-            trend = off @ np.arange(k) / np.maximum(size * (size * size - 1.0) / 12, 1)
+            trend = off @ np.arange(k) / np.maximum(size * (size * size - 1.0) / 12, 0.5)
             out[f"roll{k}_mean"] = mean
             out[f"roll{k}_std"] = np.where(count > 1, np.sqrt(squares / np.maximum(count - 1, 1)), 0)
             out[f"roll{k}_slope"] = np.where((count == size) & (size > 1), trend, 0)

@@ -211,10 +211,14 @@ def non_terminal_rows(spark: SparkSession, sf_dir: str, cap: int = RUL_CAP) -> D
 
 
 def asset_trajectory(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each test machine's history with true (uncapped) remaining life and its latest predicted life."""
+    """Each test machine's history with true (uncapped) remaining life and its latest predicted life.
+
+    Where a dataset's end labels don't fit its machines in number, none can be trusted: the true life is null.
+    """
     test = T.load_current_rows(spark, sf_dir, "test").select(*CYCLE_KEY, "sensor_2", "sensor_3")
-    pairs = L.match_end_labels(test.select(*CYCLE_KEY), T.read_end_labels(spark, sf_dir),
-                               require_equal_counts=False).select("dataset_id", "unit_id", "last_cycle", "rul_end")
+    machines, labels = test.select(*CYCLE_KEY), T.read_end_labels(spark, sf_dir)
+    L.report_mismatches(machines, labels)
+    pairs = L.match_end_labels(machines, labels).select("dataset_id", "unit_id", "last_cycle", "rul_end")
     scores = T.read_unit_scores(spark, sf_dir)
     latest = (scores.groupBy("dataset_id", "unit_id")
                     .agg(F.max(F.struct("batch_id", "scored_at", "rul_pred")).alias("_s"))
@@ -357,6 +361,6 @@ sc AS (SELECT dataset_id, unit_id, rul_pred FROM (
        QUALIFY row_number() OVER (PARTITION BY dataset_id, unit_id ORDER BY batch_id DESC, scored_at DESC) = 1)
 SELECT c.dataset_id, c.split, c.unit_id, c.cycle, p.rul_end + p.last_cycle - c.cycle AS rul_true, c.sensor_2, c.sensor_3,
   CASE WHEN isnan(sc.rul_pred) THEN NULL ELSE sc.rul_pred END AS latest_rul_pred
-FROM ({Q.CURRENT_ROWS}) c LEFT JOIN pairs p USING (dataset_id, unit_id) LEFT JOIN sc USING (dataset_id, unit_id)
+FROM ({Q.CURRENT_ROWS}) c LEFT JOIN matched p USING (dataset_id, unit_id) LEFT JOIN sc USING (dataset_id, unit_id)
 WHERE c.split = 'test'
 """

@@ -176,11 +176,17 @@ def train_select_refit(spark: SparkSession, sf_dir: str, store: str | None = Non
     binned = materialize(HT.bin_features(table, FEATURES, edges, [*CYCLE_KEY, *TARGETS, "held_out", "last_cycle", "place"]), "binned-features")
     rows = binned.filter(F.col("split") == "train").cache()
     models = _models(rows)
-    HT.fit_forests(rows, [m for m in models if m.name.endswith("rf")], seed=seed)
-    HT.fit_boosted(rows, [m for m in models if not m.name.endswith("rf")], seed=seed)
+    forests = [m for m in models if m.name.endswith("rf")]
+    subjects = {d: _subjects(train.filter(F.col("dataset_id") == d)) for d in edges}
+    # Each of these runs many short jobs one after the other, so they are run side by side.
+    fitted = TR.fit_all({
+        "boosted": lambda: HT.fit_boosted(rows, [m for m in models if not m.name.endswith("rf")], seed=seed),
+        "forests": lambda: HT.fit_forests(rows, forests, seed=seed),
+        "anomaly": lambda: _fit_anomaly(train, seed),
+        **{("survival", d): (lambda d=d: SV.fit_cox(subjects[d], SURVIVAL_FEATURES)) for d in edges}}, 3 + len(edges))
     rows.unpersist()
-    forest, calibration = _fit_anomaly(train, seed)
-    survival = TR.fit_all({d: (lambda d=d: SV.fit_cox(_subjects(train.filter(F.col("dataset_id") == d)), SURVIVAL_FEATURES)) for d in edges})
+    forest, calibration = fitted["anomaly"]
+    survival = {d: fitted["survival", d] for d in edges}
 
     checked = (F.col("split") == "train") & F.col("held_out") & (F.col("cycle") < F.col("last_cycle"))
     last = (F.col("split") == "test") & (F.col("cycle") == F.col("last_cycle"))
