@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 from wearline.llm.main_text import extract_main_text, main_text, minimum_cut
 
@@ -49,3 +50,14 @@ def test_odd_pages(spark):
     assert by_id[1] == by_id[2] == "" and by_id[3] == "Unclosed bold text that goes on and on" and by_id[4] == main_text(PAGE)
     assert by_id[5].count("\n") == 19_999
     assert extract_main_text(pages.where("page_id > 9")).count() == 0
+
+
+def test_malformed_and_huge_pages_take_linear_time():
+    """Made-up pages that would take hours if a tag, a level or a block were looked at again and again."""
+    start = time.perf_counter()
+    assert main_text("<script " + 'a="' * 5001) == ""
+    assert main_text("<p>Text of some length before it.</p>" + "<script " * 20_000) == "Text of some length before it."
+    main_text("<div>text" * 50_000 + "</p></b>" * 50_000)
+    alternating = "<p>A sentence that is long enough to be text.</p><p class='ad'>Buy</p>" * 10_000
+    assert main_text(f"<article>{alternating}</article>").count("A sentence") == 10_000
+    assert time.perf_counter() - start < 30

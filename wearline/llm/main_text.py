@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SCAN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|iframe|svg|select|button|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|iframe|svg|select|button|object)\b(?:(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*\Z", re.S | re.I)
 ATTRIBUTE = re.compile(r"(class|id|role|hidden|style|aria-hidden)\s*(?:=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 NAMES = re.compile(r"[a-z]+|[0-9]+")
@@ -39,15 +40,31 @@ LEFT, RIGHT = 0, 1
 @dataclass
 class Block:
     text: str
-    path: tuple[int, ...]
+    parent: int
     lean: int
     linked: float
 
 
+class Element(NamedTuple):
+    """An open element with what its text inherits, so that no text looks further up.
+
+    ``outer`` is the number of the nearest element that isn't inline, ``parent`` that of the next one around it.
+    """
+
+    tag: str
+    outer: int
+    parent: int
+    lean: int
+    hidden: bool
+    linked: bool
+    content: bool
+
+
 def read_blocks(page: str) -> list[Block]:
     """Visible text blocks in page order. White space is single blanks, character references are decoded."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, element number, how far it leans to content
+    stack = [Element("", 0, -1, 0, False, False, False)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked, number, at = 0, 0, 0
 
@@ -55,17 +72,18 @@ def read_blocks(page: str) -> list[Block]:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            outer = [e for e in stack if e[0] not in INLINE]
-            blocks.append(Block(text, tuple(e[1] for e in outer), sum(e[2] for e in stack), min(1.0, linked / len(text))))
+            blocks.append(Block(text, stack[-1].parent, stack[-1].lean, min(1.0, linked / len(text))))
         parts, linked = [], 0
 
     def add(text: str) -> None:
         nonlocal linked
-        if any(e[2] <= HIDDEN for e in stack):
-            return
-        parts.append(text)
-        if any(e[0] == "a" for e in stack):
-            linked += len(text)
+        if not stack[-1].hidden:
+            parts.append(text)
+            linked += len(text) if stack[-1].linked else 0
+
+    def close(k: int) -> None:
+        opened.subtract(e.tag for e in stack[k:])
+        del stack[k:]
 
     for mark in SCAN.finditer(page):
         if mark.start() > at:
@@ -80,21 +98,23 @@ def read_blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             flush()
         if mark[2]:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
+            if opened[tag]:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag))
         elif tag not in VOID and not mark[4].endswith("/"):
             closed = {"p"} if tag in CLOSES_P else SAME.get(tag, ())
-            if closed:
+            if any(opened[c] for c in closed):
                 for k in range(len(stack) - 1, 0, -1):
-                    if stack[k][0] in closed:
-                        del stack[k:]
+                    if stack[k].tag in closed:
+                        close(k)
                         break
-                    if stack[k][0] not in INLINE:
+                    if stack[k].tag not in INLINE:
                         break
             number += 1
-            stack.append((tag, number, lean(tag, mark[4], stack)))
+            top, value = stack[-1], lean(tag, mark[4], stack[-1].content)
+            place = (top.outer, top.parent) if tag in INLINE else (number, top.outer)
+            stack.append(Element(tag, *place, top.lean + value, top.hidden or value <= HIDDEN, top.linked or tag == "a",
+                                 top.content or tag in CONTENT_TAGS))
+            opened[tag] += 1
     if at < len(page):
         add(page[at:])
     flush()
@@ -104,9 +124,8 @@ def read_blocks(page: str) -> list[Block]:
 HIDDEN = -1000
 
 
-def lean(tag: str, attributes: str, stack: list[tuple[str, int, int]]) -> int:
-    """How strongly an element speaks for content (above 0) or boilerplate (below 0)."""
-    inside = any(e[0] in CONTENT_TAGS for e in stack)
+def lean(tag: str, attributes: str, inside: bool) -> int:
+    """How strongly an element, ``inside`` an article or not, speaks for content (above 0) or boilerplate (below 0)."""
     value = 6 if tag in CONTENT_TAGS and not inside else -16 if tag in BOILERPLATE_TAGS or tag == "header" and not inside else 0
     if attributes and not attributes.isspace():
         names: set[str] = set()
@@ -143,24 +162,33 @@ def minimum_cut(terminals: list[tuple[int, int]], edges: dict[tuple[int, int], i
     for (a, b), size in edges.items():
         room[a][b] = room[a].get(b, 0) + size
         room[b][a] = room[b].get(a, 0) + size
-    while True:
-        before, queue = {source: source}, deque([source])
-        while queue and sink not in before:
+    while True:  # each round fills all shortest ways to the sink at once
+        level, queue = {source: 0}, deque([source])
+        while queue:
             a = queue.popleft()
             for b, left in room[a].items():
-                if left > 0 and b not in before:
-                    before[b] = a
+                if left > 0 and b not in level:
+                    level[b] = level[a] + 1
                     queue.append(b)
-        if sink not in before:
-            return [k in before for k in range(n)]
-        path, b = [], sink
-        while b != source:
-            path.append((before[b], b))
-            b = before[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        if sink not in level:
+            return [k in level for k in range(n)]
+        ahead = [iter(r) for r in room]
+        path = [source]
+        while path:
+            a = path[-1]
+            if a == sink:
+                steps = list(zip(path, path[1:], strict=False))
+                flow = min(room[x][y] for x, y in steps)
+                for x, y in steps:
+                    room[x][y] -= flow
+                    room[y][x] += flow
+                del path[1 + next(k for k, (x, y) in enumerate(steps) if not room[x][y]):]
+                continue
+            step = next((b for b in ahead[a] if room[a][b] > 0 and level.get(b) == level[a] + 1), None)
+            if step is None:
+                path.pop()
+            else:
+                path.append(step)
 
 
 def main_text(page: str | None) -> str:
@@ -173,16 +201,16 @@ def main_text(page: str | None) -> str:
         a, b = costs(block)
         if nodes:
             last = blocks[nodes[-1][-1]]
-            if last.path[:-1] == block.path[:-1] and (terminals[-1][0] > terminals[-1][1]) == (a > b):
+            if last.parent == block.parent and (terminals[-1][0] > terminals[-1][1]) == (a > b):
                 nodes[-1].append(k)
                 terminals[-1] = (terminals[-1][0] + a, terminals[-1][1] + b)
                 continue
         nodes.append([k])
         terminals.append((a, b))
     edges: dict[tuple[int, int], int] = {}
-    latest: dict[tuple[int, ...], int] = {}
+    latest: dict[int, int] = {}
     for k, node in enumerate(nodes):
-        parent = blocks[node[0]].path[:-1]
+        parent = blocks[node[0]].parent
         if k:
             edges[k - 1, k] = 4
         if parent in latest:
