@@ -3,6 +3,7 @@ import os
 import pytest
 
 from wearline.plans import alert_review, delivery, ingest, runs, work_orders
+from wearline.session import work_dir
 
 from .compare import assert_same, duck
 from .conftest import data_root
@@ -70,3 +71,13 @@ def test_merge_does_not_depend_on_batching(spark, sf_dir, tmp_path):
     halves = [("h0", raw.filter(F.col("unit_id") % 2 == 0)), ("h1", raw.filter(F.col("unit_id") % 2 == 1))]
     two = ingest.merge_batches(spark, str(tmp_path / "b"), halves + [halves[0]])
     assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+
+
+def test_submitting_a_batch_again_changes_nothing(spark, sf_dir):
+    log = work_dir(spark, "work-orders")
+    work_orders.append_work_orders(spark, sf_dir, log)
+    first = work_orders.read_log(spark, log).toPandas()
+    again = work_orders.append_work_orders(spark, sf_dir, log)
+    assert again.count() == len(first) > 0
+    times = lambda rows: sorted(zip(rows["alert_id"], rows["work_order_id"], rows["dataset_id"], rows["submitted_at"], strict=True))
+    assert times(work_orders.read_log(spark, log).toPandas()) == times(first)

@@ -63,9 +63,15 @@ def audit_rows(orders: DataFrame, submit_status: str, source: str) -> DataFrame:
 
 
 def append_to_log(rows: DataFrame, log_path: str) -> None:
-    """One bulk write; each (dataset, batch) partition is replaced, never duplicated."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(APPEND_PARTITION).parquet(log_path))
+    """Add the work orders that the log lacks, in one write; rows once written stay as they are.
+
+    An order is known by its batch and number, so submitting a batch again adds nothing and keeps the
+    first submit times.
+    """
+    key = [APPEND_PARTITION, "work_order_id"]
+    rows.limit(0).write.mode("append").partitionBy(APPEND_PARTITION).parquet(log_path)
+    known = rows.sparkSession.read.schema(rows.schema).parquet(log_path).select(*key).distinct()
+    rows.join(known, key, "left_anti").select(*rows.columns).write.mode("append").partitionBy(APPEND_PARTITION).parquet(log_path)
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
@@ -78,7 +84,7 @@ def latest_batch_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def alerts_to_work_orders(spark: SparkSession, sf_dir: str, outbox: str | None = None) -> DataFrame:
-    """Routed work orders for the latest batch, appended to ``outbox`` in one idempotent write."""
+    """Routed work orders for the latest batch, added to ``outbox`` once."""
     orders = latest_batch_orders(spark, sf_dir)
     outbox = outbox or work_dir(spark, "work-order-outbox")
     append_to_log(audit_rows(orders, "mock_logged", "batch_export"), outbox)
