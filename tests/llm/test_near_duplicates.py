@@ -41,10 +41,10 @@ def texts():
     return dict(zip(keys, made, strict=True))
 
 
-@pytest.mark.parametrize(("n", "percent"), [(5, 80), (4, 85)])
-def test_same_groups_as_all_pairs(spark, texts, n, percent):
+@pytest.mark.parametrize(("n", "percent", "common"), [(5, 80, 100), (4, 85, 100), (5, 80, 3), (4, 85, 0)])
+def test_same_groups_as_all_pairs(spark, texts, n, percent, common):
     docs = spark.createDataFrame([(k, t, 1, 2, 3) for k, t in texts.items()], "doc_id long, text string, node int, size int, component long")
-    rows = similar_texts(docs, n, percent).collect()
+    rows = similar_texts(docs, n, percent, common=common).collect()
     assert {r.doc_id: r.component_id for r in rows} == plain_groups(texts, n, percent)
     assert {r.doc_id: r.n_shingles for r in rows} == {k: len(shingles(t, n)) for k, t in texts.items()}
 

@@ -1,8 +1,11 @@
 """Join documents whose sets of word n-grams overlap by a given Jaccard similarity.
 
-All n-grams are ordered from rare to common. Two similar sets must share an n-gram among the first few
-of each (the prefix), so only prefixes are joined. Sizes, positions in the order and parity bitmaps of
-the whole sets rule out most candidate pairs; what is left is compared once on the texts themselves.
+All n-grams are ordered from rare to common by the number of documents that hold them. Two similar sets
+must share an n-gram among the first few of each (the prefix), so only prefixes are joined. N-grams are
+counted exactly: they are dealt to blocks by hash, and each block is counted by itself. Only those that
+another document holds come back, so a document with enough n-grams of its own never enters the join.
+Sizes, positions in the order and parity bitmaps of the whole sets rule out most candidate pairs; what
+is left is compared once on the texts themselves.
 
 Documents with equal sets are one node from the start. Within the documents that share an n-gram,
 a first pass compares each one with the most copied one only; a second pass compares what is still
@@ -15,16 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.shared import ARRAYS, broadcast_if_small, connected_components, packed_arrays, sum_arrays
 from wearline.llm.words import mix, slices, word_hashes
 from wearline.session import materialize
 
-COUNTERS = 2**20
-BLOCK = 2**10
+COUNTERS = 2**17
 MAPS = 4
+#: N-grams that a task counts at once.
+BLOCK_NGRAMS = 4_000_000
+#: Pairs that a task compares with the same text before another task gets its own copy of the text.
+PAIRS_PER_COPY = 200
+#: N-grams in more documents than this may count as common: they come last in the order without an exact count.
+COMMON = 100_000
 
 
 def ngram_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
@@ -53,29 +61,15 @@ def ngram_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
 
 
 def _counter(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(44)).astype(np.int64)
+    return (grams >> np.uint64(47)).astype(np.int64)
 
 
-def count_ngrams(texts: DataFrame, n: int) -> np.ndarray:
-    """How many documents have an n-gram that falls on each of ``COUNTERS`` counters.
+def _keys(grams: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's block and its number within the block.
 
-    The table is of fixed size whatever the corpus. It only decides the order of n-grams, so shared
-    counters cost time, never results.
+    Together they name the n-gram in the join. Blocks grow in number with the corpus, so that few n-grams share a name.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            rows = batch.column(0).to_pylist()
-            for part in slices(rows):
-                for grams in ngram_sets(rows[part], n):
-                    np.add.at(total, _counter(grams), 1)
-        yield from packed_arrays(dict(enumerate(total.reshape(-1, BLOCK))))
-
-    out = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint32)
-    for row in sum_arrays(texts.mapInArrow(count, ARRAYS)).collect():
-        out[row["block"]] = np.minimum(np.frombuffer(row["counts"], np.int64), 2**32 - 1)
-    return out.ravel()
+    return ((grams >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64), grams.astype(np.uint32)
 
 
 def parity_maps(grams: np.ndarray) -> list[int]:
@@ -87,48 +81,53 @@ def parity_maps(grams: np.ndarray) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
-def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, row_key: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, row_key: str = "doc_id", text: str = "text",
+                  common: int = COMMON) -> DataFrame:
     """(row_key, n_shingles, component_id) for every row of ``docs``.
 
     Two documents are linked when their sets of ``n``-word shingles have a Jaccard similarity of
     ``percent`` or more. ``component_id`` is the smallest key reachable over links. Texts without words
     have no shingles and no links. Rows that repeat a key count as one document that has the links of
-    all its texts; a null key is never linked.
+    all its texts; a null key is never linked. ``common`` affects speed only: n-grams in more documents
+    are not counted exactly.
     """
     texts = docs.select(F.col(row_key).cast("long").alias("row_key"), F.col(text).alias("text"))
-    spark = docs.sparkSession
-    order = spark.sparkContext.broadcast(count_ngrams(texts.select("text"), n))
-    fields = ["row_key long", "size int", "sign1 long", "sign2 long", *(f"map{k} long" for k in range(MAPS)), "prefix array<long>"]
+    if texts.groupBy("row_key").count().where("count > 1").isEmpty():
+        sizes, components = _groups(texts, n, percent, common)
+    else:
+        rows = materialize(texts.withColumn("row", F.monotonically_increasing_id()), "shingle-rows")
+        numbered = rows.select(F.when(F.col("row_key").isNotNull(), F.col("row")).alias("row_key"), "text")
+        sizes, groups = _groups(numbered, n, percent, common)
+        keys = rows.select("row_key", F.col("row").alias("node"))
+        nameless = sizes.where("row_key is null")
+        sizes = sizes.withColumnRenamed("row_key", "node").join(keys, "node").select("row_key", "size").union(nameless)
+        grouped = keys.join(groups, "node").select("row_key", "component")
+        lowest = grouped.groupBy("component").agg(F.min("row_key").alias("b"))
+        components = connected_components(grouped.join(lowest, "component").select(F.col("row_key").alias("a"), "b"))
+    return (sizes.select("row_key", F.col("size").cast("long").alias("n_shingles"))
+            .join(components.withColumnRenamed("node", "row_key"), "row_key", "left")
+            .select(F.col("row_key").alias(row_key), "n_shingles", F.coalesce("component", "row_key").alias("component_id")))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, rows = batch.column(0), batch.column(1).to_pylist()
-            for part in slices(rows):
-                sets = ngram_sets(rows[part], n)
-                sizes = np.array([len(s) for s in sets], np.int32)
-                signs = np.array([[s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)] for s in sets], np.uint64).view(np.int64)
-                maps = np.array([parity_maps(s) for s in sets], np.int64)
-                prefixes = []
-                for s in sets:
-                    rare = np.lexsort((s, order.value[_counter(s)]))
-                    prefixes.append(s[rare[: len(s) - (percent * len(s) + 99) // 100 + 1]].view(np.int64))
-                offsets = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
-                columns = [keys[part], pa.array(sizes), *(pa.array(c) for c in (*signs.T.copy(), *maps.T.copy())),
-                           pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(prefixes)))]
-                yield pa.record_batch(columns, names=[f.split()[0] for f in fields])
-
-    described = materialize(texts.mapInArrow(describe, ", ".join(fields)), "shingle-sets")
-    sets = described.where("size > 0 and row_key is not null")
+
+def _groups(texts: DataFrame, n: int, percent: int, common: int) -> tuple[DataFrame, DataFrame]:
+    """The set size of every row of ``texts`` (row_key, text), and the component of every linked key. Keys are null or unique."""
     maps = [f"map{k}" for k in range(MAPS)]
-    nodes = (sets.groupBy("size", "sign1", "sign2", *maps).agg(F.min("row_key").alias("node"), F.count("*").alias("copies")))
+    described = materialize(texts.mapInArrow(
+        lambda batches: _described(batches, n), f"row_key long, size int, sign1 long, sign2 long, {' long, '.join(maps)} long, {ARRAYS}"), "shingle-sets")
+    sizes = described.where("size is not null").select("row_key", "size")
+    sets = described.where("size > 0 and row_key is not null").drop("block", "counts")
+    nodes = sets.groupBy("size", "sign1", "sign2", *maps).agg(F.min("row_key").alias("node"), F.count("*").alias("copies"))
     nodes = materialize(nodes, "shingle-nodes")
     members = sets.select("row_key", "size", "sign1", "sign2").join(nodes.select("size", "sign1", "sign2", "node"), ["size", "sign1", "sign2"])
+    same = members.select(F.col("row_key").alias("a"), F.col("node").alias("b")).where("a <> b")
 
-    first = nodes.select(F.col("node").alias("row_key"), "size", "sign1", "sign2")
-    one_each = sets.join(broadcast_if_small(first), ["row_key", "size", "sign1", "sign2"], "left_semi")
-    postings = one_each.select(F.col("row_key").alias("node"), "size", F.posexplode("prefix").alias("at", "gram"))
-    common = postings.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    postings = materialize(postings.join(common, "gram").join(nodes.drop("sign1", "sign2"), ["node", "size"]), "shingle-postings")
+    counters = np.zeros(COUNTERS, np.int64)
+    for row in sum_arrays(described.where("counts is not null").select("block", "counts")).collect():
+        counters[row["block"] * 1024: row["block"] * 1024 + 1024] = np.frombuffer(row["counts"], np.int64)
+    distinct = texts.join(broadcast_if_small(nodes.select(F.col("node").alias("row_key"))), "row_key", "left_semi")
+    postings = _postings(distinct, nodes, counters, n, percent, common)
+    shared = postings.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    postings = materialize(postings.join(shared, "gram").join(nodes.drop("size", "sign1", "sign2"), "node"), "shingle-postings")
 
     # First pass: each node against the most copied one among those that share the n-gram.
     rank = F.struct("copies", (-F.col("node")).alias("node"), "size", "at", *maps)
@@ -148,13 +147,106 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, row_key: str =
     other = placed.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("node", "size", "at", "component", "top", *maps)))
     once = (F.col("component_b") == F.col("top_b")) | (F.col("node") < F.col("node_b"))
     pairs = apart.join(other, "gram").where((F.col("component") != F.col("component_b")) & once & _may_link(percent))
-    links = links.union(_verified(pairs, texts, n, percent))
+    return sizes, connected_components(same.union(links).union(_verified(pairs, texts, n, percent)))
+
+
+def _described(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Size, signature and parity maps of each text's set; then, in rows of their own, how many texts fall on each counter."""
+    total, schema = np.zeros(COUNTERS, np.int64), None
+    for batch in batches:
+        keys, rows = batch.column(0), batch.column(1).to_pylist()
+        for part in slices(rows):
+            sets = ngram_sets(rows[part], n)
+            total += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS)
+            numbers = [[s.sum(dtype=np.uint64).view(np.int64), mix(s).sum(dtype=np.uint64).view(np.int64), *parity_maps(s)] for s in sets]
+            columns = [keys[part], pa.array([len(s) for s in sets], pa.int32()), *map(pa.array, np.array(numbers, np.int64).T.copy())]
+            names = ["row_key", "size", "sign1", "sign2", *(f"map{k}" for k in range(MAPS)), "block", "counts"]
+            out = pa.record_batch([*columns, pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names=names)
+            schema = out.schema
+            yield out
+    if schema is not None:
+        for counts in packed_arrays(dict(enumerate(total.reshape(-1, 1024)))):
+            yield pa.record_batch([*(pa.nulls(len(counts), f.type) for f in list(schema)[:-2]), *counts.columns], schema=schema)
+
+
+def _postings(texts: DataFrame, nodes: DataFrame, counters: np.ndarray, n: int, percent: int, common: int) -> DataFrame:
+    """(node, size, gram, at): the n-grams in each text's prefix that other texts hold too, and their places in its order.
+
+    First come n-grams that no other text has, then the others by their number of texts, at last the common ones.
+    """
+    spark, total = texts.sparkSession, int(counters.sum())
+    blocks = total // BLOCK_NGRAMS + 1
+    is_common = counters > max(common, 8 * total // COUNTERS)
+    last = spark.sparkContext.broadcast(is_common)
 
-    found = members.select("row_key", F.col("node").alias("b")).where("row_key <> b").withColumnRenamed("row_key", "a").union(links)
-    components = connected_components(found)
-    return (described.select("row_key", F.col("size").cast("long").alias("n_shingles"))
-            .join(components.withColumnRenamed("node", "row_key"), "row_key", "left")
-            .select(F.col("row_key").alias(row_key), "n_shingles", F.coalesce("component", "row_key").alias("component_id")))
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, rows = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            for part in slices(rows, 2_000_000):
+                sets = ngram_sets(rows[part], n)
+                grams, owners = np.concatenate(sets), np.repeat(keys[part], [len(s) for s in sets])
+                rare = ~last.value[_counter(grams)]
+                (block, number), owners = _keys(grams[rare], blocks), owners[rare]
+                by_block = np.argsort(block, kind="stable")
+                block, number, owners = block[by_block], number[by_block], owners[by_block]
+                edges = np.flatnonzero(np.diff(block, prepend=-1, append=-1)) if len(block) else np.zeros(1, np.int64)
+                runs = list(zip(edges[:-1], edges[1:], strict=True))
+                yield pa.record_batch({"block": pa.array(block[edges[:-1]]), "numbers": pa.array([number[a:b].tobytes() for a, b in runs], pa.binary()),
+                                       "owners": pa.array([_pack(owners[a:b]) for a, b in runs], pa.binary())})
+
+    def count(table: pa.Table) -> pa.Table:
+        number = np.frombuffer(b"".join(table.column("numbers").to_pylist()), np.uint32)
+        owners = np.concatenate([_unpack(o) for o in table.column("owners").to_pylist()])
+        order = np.argsort(number, kind="stable")
+        number = number[order]
+        seen = np.diff(np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1], [True]])))
+        seen = np.repeat(seen, seen)
+        many = seen > 1
+        return pa.table({"node": owners[order[many]], "gram": (table.column("block")[0].as_py() << 32) + number[many].astype(np.int64), "seen": seen[many]})
+
+    dealt = texts.select("row_key", "text").mapInArrow(deal, "block long, numbers binary, owners binary")
+    held = dealt.groupBy("block").applyInArrow(count, "node long, gram long, seen long")
+    prefix = F.expr(f"size - (size * {percent}L + 99) div 100 + 1")
+    each = Window.partitionBy("node")
+    held = held.select("node", "gram", F.count("*").over(each).alias("held"), F.row_number().over(each.orderBy("seen", "gram")).alias("rank"))
+    sizes = nodes.select("node", "size", F.lit(0).alias("commons"))
+    if not is_common.any():
+        return _placed(held, sizes, prefix)
+
+    order = spark.sparkContext.broadcast(counters)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(1).to_pylist()
+            for part in slices(rows):
+                found = []
+                for grams in ngram_sets(rows[part], n):
+                    some = grams[last.value[_counter(grams)]]
+                    some = some[np.lexsort((some, order.value[_counter(some)]))]
+                    ahead = len(grams) - (percent * len(grams) + 99) // 100 + 1 - (len(grams) - len(some))
+                    block, number = _keys(some[: max(ahead, 0)], blocks)
+                    found.append((len(some), (block << 32) + number.astype(np.int64)))
+                yield pa.record_batch({"node": batch.column(0)[part], "commons": pa.array([c for c, _ in found], pa.int32()),
+                                       "grams": pa.array([g for _, g in found], pa.list_(pa.int64()))})
+
+    picked = materialize(texts.select("row_key", "text").mapInArrow(pick, "node long, commons int, grams array<long>").where("commons > 0"), "shingle-common")
+    sizes = nodes.select("node", "size").join(picked.select("node", "commons"), "node", "left").fillna(0, ["commons"])
+    late = picked.join(nodes.select("node", "size"), "node").select("node", "size", "commons", F.posexplode("grams").alias("place", "gram"))
+    return _placed(held, sizes, prefix).union(late.select("node", "size", "gram", F.expr("size - commons + place").cast("int").alias("at")))
+
+
+def _placed(held: DataFrame, sizes: DataFrame, prefix: Column) -> DataFrame:
+    at = F.expr("size - commons - held + rank - 1").cast("int")
+    return held.join(sizes, "node").withColumn("at", at).where(F.col("at") < prefix).select("node", "size", "gram", "at")
+
+
+def _pack(keys: np.ndarray) -> bytes:
+    """Differences of keys, lowest bytes first: nearly all zeros, which shuffles compress well."""
+    return np.diff(keys, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
 
 
 def _may_link(percent: int) -> Column:
@@ -171,8 +263,13 @@ def _may_link(percent: int) -> Column:
 def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) of ``pairs`` (node, node_b) whose texts are similar enough, each compared once."""
     pairs = materialize(pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct(), "shingle-pairs")
-    wanted = pairs.select(F.col("a").alias("row_key")).union(pairs.select("b")).distinct()
-    found = texts.join(broadcast_if_small(wanted), "row_key", "left_semi")
+    ends = pairs.select(F.col("a").alias("row_key")).union(pairs.select("b")).groupBy("row_key").agg(F.count("*").alias("n"))
+    wanted = materialize(ends.select("row_key", F.expr(f"int(n div {PAIRS_PER_COPY}) + 1").alias("copies")), "shingle-wanted")
+    found = texts.join(broadcast_if_small(wanted), "row_key").withColumn("copy", F.explode(F.expr("sequence(0, copies - 1)")))
+    for end, other in (("a", "b"), ("b", "a")):
+        often = broadcast_if_small(wanted.where("copies > 1").select(F.col("row_key").alias(end), F.col("copies").alias("copies")))
+        copy = F.coalesce(F.pmod(F.xxhash64(other), "copies"), F.lit(0)).cast("int")
+        pairs = pairs.join(often, end, "left").withColumn(f"copy_{end}", copy).drop("copies")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,8 +280,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
                 good = [100 * s >= percent * (len(x) + len(y) - s) for s, x, y in zip(shared, left, right, strict=True)]
                 yield batch.select([0, 1])[part].filter(pa.array(good, pa.bool_()))
 
-    side = lambda key, value: found.select(F.col("row_key").alias(key), F.col("text").alias(value))
-    both = pairs.join(side("a", "text_a"), "a").join(side("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+    side = lambda key: found.select(F.col("row_key").alias(key), F.col("copy").alias(f"copy_{key}"), F.col("text").alias(f"text_{key}"))
+    both = pairs.join(side("a"), ["a", "copy_a"]).join(side("b"), ["b", "copy_b"]).select("a", "b", "text_a", "text_b")
     return materialize(both.mapInArrow(compare, "a long, b long").distinct(), "shingle-links")
 
 
