@@ -16,7 +16,7 @@ def vocabulary() -> str:
 
 def test_ids_come_back(spark):
     rng = random.Random(6)
-    parts = ["River", "it's", "'S", "été", "İx", "ﬁ", "12a", "a1", "...", "!?", "<|endoftext|>", " ", " ", "\n", "\t", "我们", "😀", "x" * 300, "é", "_", "'", "don't've"]
+    parts = ["River", "it's", "'S", "été", "İx", "ﬁ", "12a", "a1", "...", "!?", "<|endoftext|>", " ", " ", "\n", "\t", "我们", "😀", "x" * 300, "é", "_", "'", "don't've", "T\u0308", "W\u030a", "T\u0323\u0308"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(800)] + [None, "", "word " * 30_000]
     keys = rng.sample(range(10_000), len(texts))
     docs = spark.createDataFrame(list(zip(keys, texts, strict=True)), "doc_id long, text string")

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -37,6 +38,7 @@ KIND[[39, *range(128, 256)]], KIND[[*range(65, 91), *range(97, 123)]], KIND[48:5
 #: Whether a token always ends between a byte of the row's kind and one of the column's.
 CUT = np.array([[0, 0, 0, 0, 1], [0, 0, 1, 1, 1], [0, 1, 1, 1, 1], [0, 1, 1, 0, 1], [1, 1, 1, 1, 0]], bool).ravel()
 PLAIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+ACCENTED_CAPITAL = regex.compile(r"[A-Z]\p{M}")
 
 
 class WordEncoder:
@@ -76,8 +78,9 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, as if each whole text had been encoded by itself; null counts as empty."""
-        # Special tokens are made of marks and letters and depend on case: their texts are encoded whole.
-        whole = {k: self.tokenizer.encode(t, add_special_tokens=False).ids for k, t in enumerate(texts) if t and "<|" in t}
+        # Special tokens depend on case, and some accents join lower-case letters only: such texts are encoded whole.
+        whole = {k: self.tokenizer.encode(t, add_special_tokens=False).ids for k, t in enumerate(texts)
+                 if t and ("<|" in t or not t.isascii() and ACCENTED_CAPITAL.search(t))}
         chars, begins = join_texts(["" if k in whole else t for k, t in enumerate(texts)])
         kind = KIND[chars]
         edges = np.concatenate([[0], np.flatnonzero(CUT[kind[:-1] * 5 + kind[1:]]) + 1, [len(chars)]])
