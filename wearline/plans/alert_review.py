@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..sources import tables as T
 from . import sqlparts as Q
 from .scores import KEY, assessed_scores
+from .telemetry import END_LABELS_BY_UNIT_SQL, end_labels_by_unit
 
 ALERTING = ["warning", "critical"]
 
@@ -106,3 +107,63 @@ SELECT dataset_id, signal, threshold, count(*) FILTER (WHERE alarm) AS alarms,
   CASE WHEN alarms > 0 THEN hits / alarms END AS precision, CASE WHEN hits + missed > 0 THEN hits / (hits + missed) END AS recall
 FROM a GROUP BY dataset_id, signal, threshold
 """
+
+
+def alert_lead_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many cycles before its failure each scored machine first had an alert, and its first critical one.
+
+    Machines without an end label are left out, since their failure is unknown. A machine that never had an
+    alert has a row with nulls; a lead is negative if the alert came after the expected failure.
+    """
+    first = lambda levels: F.min(F.when(F.col("alert_level").isin(levels), F.col("cycle"))).cast("bigint")
+    alerts = assessed_scores(spark, sf_dir).groupBy("dataset_id", "unit_id").agg(
+        first(ALERTING).alias("first_alert_cycle"), first(["critical"]).alias("first_critical_cycle"))
+    ends = end_labels_by_unit(spark, sf_dir).filter("rul_end IS NOT NULL").select(
+        "dataset_id", "unit_id", (F.col("last_cycle") + F.col("rul_end")).cast("bigint").alias("failure_cycle"))
+    return ends.join(alerts, ["dataset_id", "unit_id"]).select(
+        "dataset_id", "unit_id", "failure_cycle", "first_alert_cycle", "first_critical_cycle",
+        (F.col("failure_cycle") - F.col("first_alert_cycle")).alias("alert_lead"),
+        (F.col("failure_cycle") - F.col("first_critical_cycle")).alias("critical_lead"))
+
+
+ALERT_LEAD_TIME_SQL = f"""
+WITH s AS (SELECT dataset_id, unit_id, cycle, {Q.LEVEL} AS level FROM ({Q.SCORES_LATEST})),
+a AS (SELECT dataset_id, unit_id, min(cycle) FILTER (level <> 'normal') AS first_alert_cycle,
+        min(cycle) FILTER (level = 'critical') AS first_critical_cycle FROM s GROUP BY ALL)
+SELECT dataset_id, unit_id, last_cycle + rul_end AS failure_cycle, first_alert_cycle, first_critical_cycle,
+  last_cycle + rul_end - first_alert_cycle AS alert_lead, last_cycle + rul_end - first_critical_cycle AS critical_lead
+FROM ({END_LABELS_BY_UNIT_SQL}) JOIN a USING (dataset_id, unit_id) WHERE rul_end IS NOT NULL
+"""
+
+
+def scores_to_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Machines in service whose telemetry is newer than their score in the latest batch, or that have none there.
+
+    ``new_cycles`` arrived only after the score; ``resent_cycles`` were known and arrived again. Records are
+    reduced to one row per cycle before they meet the scores, so that long histories stay cheap.
+    """
+    machine = ["dataset_id", "unit_id"]
+    cycles = (T.read_table(spark, sf_dir, "engine_cycles").filter("split = 'test'").groupBy(*machine, "cycle")
+              .agg(F.min("received_at").alias("_first"), F.max("received_at").alias("_last")))
+    scores = T.read_table(spark, sf_dir, "unit_scores").groupBy(*machine, "batch_id").agg(F.max("scored_at").alias("scored_at"))
+    latest = scores.groupBy("dataset_id").agg(F.max("batch_id").alias("batch_id"))
+    scores = scores.join(F.broadcast(latest), ["dataset_id", "batch_id"]).select(*machine, "scored_at")
+    known = F.coalesce(F.col("_first") <= F.col("scored_at"), F.lit(False))
+    late = F.coalesce(F.col("_last") > F.col("scored_at"), F.lit(True))
+    return (cycles.join(scores, machine, "left").groupBy(*machine, "scored_at")
+            .agg(F.count_if(~known).alias("new_cycles"), F.count_if(known & late).alias("resent_cycles"),
+                 F.max("cycle").alias("latest_cycle"), (F.max("cycle") - F.max(F.when(known, F.col("cycle")))).alias("cycles_behind"))
+            .filter("new_cycles + resent_cycles > 0"))
+
+
+SCORES_TO_REFRESH_SQL = """
+WITH s AS (SELECT dataset_id, unit_id, max(scored_at) AS scored_at FROM unit_scores u
+           WHERE batch_id = (SELECT max(batch_id) FROM unit_scores b WHERE b.dataset_id = u.dataset_id) GROUP BY ALL),
+r AS (SELECT e.dataset_id, e.unit_id, cycle, scored_at, scored_at IS NULL OR received_at > scored_at AS late
+      FROM engine_cycles e LEFT JOIN s USING (dataset_id, unit_id) WHERE split = 'test')
+SELECT dataset_id, unit_id, any_value(scored_at) AS scored_at,
+  count(DISTINCT cycle) - count(DISTINCT cycle) FILTER (NOT late) AS new_cycles,
+  count(DISTINCT cycle) FILTER (late) + count(DISTINCT cycle) FILTER (NOT late) - count(DISTINCT cycle) AS resent_cycles,
+  max(cycle) AS latest_cycle, max(cycle) - max(cycle) FILTER (NOT late) AS cycles_behind
+FROM r GROUP BY dataset_id, unit_id HAVING bool_or(late)
+"""

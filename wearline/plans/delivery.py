@@ -101,6 +101,62 @@ def load_text_delivery(spark: SparkSession, sf_dir: str, root: str | None = None
     return spark.read.schema(out.schema).parquet(f"{root}/telemetry").select(*out.columns)
 
 
+#: Columns of the milling machine's export and the types they are read as.
+MILLING = {
+    "UDI": ("udi", "bigint"), "Product ID": ("product_id", "string"), "Type": ("product_type", "string"),
+    "Air temperature [K]": ("air_temperature_k", "double"), "Process temperature [K]": ("process_temperature_k", "double"),
+    "Rotational speed [rpm]": ("rotational_speed_rpm", "double"), "Torque [Nm]": ("torque_nm", "double"),
+    "Tool wear [min]": ("tool_wear_min", "double"), "Machine failure": ("machine_failure", "bigint"),
+    "TWF": ("twf", "bigint"), "HDF": ("hdf", "bigint"), "PWF": ("pwf", "bigint"), "OSF": ("osf", "bigint"), "RNF": ("rnf", "bigint"),
+}
+FLAGS = ["twf", "hdf", "pwf", "osf", "rnf"]
+#: A comma and the field after it: in double quotes, where two stand for one, or plain.
+CSV_FIELD = r',\s*("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*)\s*(?=,|$)'
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of a comma-separated line without quotes and surrounding white space; null if quotes don't match."""
+    led = F.concat(F.lit(","), _stripped(line))
+    quoted = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    fields = F.regexp_extract_all(led, F.lit(CSV_FIELD), F.lit(1))
+    whole = F.regexp_replace(led, CSV_FIELD, "") == ""
+    return F.when(whole, F.transform(fields, lambda f: _stripped(F.when(f.startswith('"'), quoted(f)).otherwise(f))))
+
+
+def parse_milling(lines: DataFrame) -> DataFrame:
+    """Lines of one milling export with typed columns, ``failure`` and ``reason``, null for valid lines.
+
+    The first line that isn't blank names the columns, in any order; missing ones are null.
+    """
+    lines = lines.filter(_stripped(F.col("line")) != "")
+    header = lines.select("line_no", csv_fields(F.col("line")).alias("names")).orderBy("line_no").first()
+    names = (header.names if header else None) or []
+    text = {column: F.get("_f", F.lit(names.index(name))) if name in names else F.lit(None).cast("string")
+            for name, (column, _) in MILLING.items()}
+    text = {column: F.when(value != "", value) for column, value in text.items()}
+    unlike = lambda columns, pattern: F.exists(F.array(*(text[c] for c in columns)), lambda x: F.coalesce(~x.rlike(pattern), F.lit(False)))
+    measured = [column for column, kind in MILLING.values() if kind == "double"]
+    has_failure = "Machine failure" in names
+    failed = F.coalesce(text["machine_failure"].isin("0", "1"), F.lit(False)) if has_failure else F.lit(True)
+    reason = (F.when(F.col("_f").isNull(), "unmatched quotes")
+               .when(F.size("_f") != len(names), F.concat(F.size("_f").cast("string"), F.lit(f" fields instead of {len(names)}")))
+               .when(F.coalesce(~text["udi"].rlike("^[+-]?[0-9]+$"), F.lit(True)) | text["udi"].try_cast("bigint").isNull(), "UDI is no whole number")
+               .when(unlike(measured, NUMBER), "unreadable measurement")
+               .when(unlike(FLAGS, "^[01]$") | ~failed, "a flag is neither 0 nor 1"))
+    rows = lines.filter(F.col("line_no") > header.line_no) if header else lines
+    rows = rows.select("file_name", "line_no", csv_fields(F.col("line")).alias("_f"))
+    rows = rows.select("file_name", "line_no", *(text[column].try_cast(kind).alias(column) for column, kind in MILLING.values()), reason.alias("reason"))
+    failure = F.col("machine_failure") if has_failure else F.coalesce(F.greatest(*FLAGS), F.lit(0))
+    return rows.withColumn("failure", failure.cast("bigint"))
+
+
+def load_milling_export(spark: SparkSession, sf_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Every valid line of the delivered milling export; invalid ones are written to the table ``quarantine``."""
+    parsed = parse_milling(T.read_table(spark, sf_dir, "export_lines").filter("file_name = 'milling.csv'"))
+    write_quarantine(parsed, quarantine or work_dir(spark, "milling-quarantine"))
+    return parsed.filter("reason IS NULL").select(*(column for column, _ in MILLING.values()), "failure")
+
+
 _NUMBERS = ", ".join(f"CASE WHEN lower(f[{k}]) <> 'nan' THEN TRY_CAST(f[{k}] AS DOUBLE) END AS {name}"
                      for k, name in enumerate(FIELDS, 1) if k > 2)
 _VALID = f"""
