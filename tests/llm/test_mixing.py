@@ -42,9 +42,9 @@ def test_targets_are_met(docs):
 
 
 def test_documents_repeat_whole(docs):
-    mixed = apply_mix(docs.withColumnRenamed("doc_id", "id").selectExpr("id", "text", "source", "1 as size", "2 as target"), row_key="id", block_words=64)
+    mixed = apply_mix(docs.withColumnRenamed("doc_id", "id").selectExpr("id", "text", "source", "1 as size", "2 as copies", "3 as _key", "4 as row"), row_key="id", block_words=64)
     copies = mixed.groupBy("id", "source").count().collect()
-    assert mixed.columns == ["id", "text", "source", "size", "target"]
+    assert mixed.columns == ["id", "text", "source", "size", "copies", "_key", "row"]
     assert max(r["count"] for r in copies if r.id != 7) <= 3 and not {5001, 5002, 5004} & {r.id for r in copies}
 
 

@@ -144,7 +144,8 @@ def apply_mix(docs: DataFrame, row_key: str = "doc_id", text: str = "text", sour
     is taken is left out. Columns stay as they are.
     """
     uses = mix_sources(docs, row_key, text, source, block_words, seed)
-    uses = uses.where("size > 0").select(F.col(row_key).alias("_key"), F.col(source).alias("_source"),
-                                        F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).where("_copies > 0")
-    kept = docs.join(uses, F.col(row_key).eqNullSafe(F.col("_key")) & F.col(source).eqNullSafe(F.col("_source")))
-    return kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    uses = uses.where("size > 0").select(F.col(row_key).alias("key"), F.col(source).alias("of"),
+                                        F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
+    rows = docs.select(F.struct("*").alias("row"))  # keeps the documents' own columns apart from those of the mix
+    kept = rows.join(uses, F.col("row")[row_key].eqNullSafe(F.col("key")) & F.col("row")[source].eqNullSafe(F.col("of")))
+    return kept.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
