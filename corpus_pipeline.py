@@ -12,8 +12,9 @@ from wearline.session import materialize, table_path
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep documents that the quality model scores as good."""
     model = quality.fit_quality_model(docs, spark.read.parquet(table_path(tables, "labels")))
-    scored = quality.score_quality(docs, model, out="_quality_score")
-    return scored.where(F.col("_quality_score") >= jobs.GOOD_SCORE).select(*docs.columns)
+    score = max(docs.columns, key=len) + "_score"  # longer than every name in use, so it can't clash
+    scored = quality.score_quality(docs, model, out=score)
+    return scored.where(F.col(score) >= jobs.GOOD_SCORE).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
