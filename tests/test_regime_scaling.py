@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wearline.operators import normalize as N
-from wearline.plans import pipeline
+from wearline.plans import normalize, pipeline
 from wearline.schema import SENSORS
 from wearline.sources.tables import ENGINE_CYCLES_SCHEMA
 
@@ -41,3 +41,8 @@ def test_regimes_without_fitted_rows_have_no_scaler(spark):
     rows = spark.createDataFrame([("ds", 0, "train", 1.0), ("ds", 0, "train", 3.0), ("ds", 0, "test", 9.0), ("ds", 1, "test", 5.0)],
                                  "dataset_id string, op_cluster int, split string, s double")
     assert [tuple(r) for r in N.fit_regime_scalers(rows, ["s"], F.col("split") == "train").collect()] == [("ds", 0, 2.0, 1.0)]
+
+
+def test_regime_scaling_shuffles_telemetry_once(spark, fleet, fixed_plans):
+    centroids = spark.createDataFrame([(0, 0.0, 0.0, 100.0), (1, 10.0, 0.0, 100.0)], "op_cluster int, c1 double, c2 double, c3 double")
+    assert _reads_of_readings(normalize.regime_scale(spark, fleet, centroids)) == 1
