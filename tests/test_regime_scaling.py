@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wearline.operators import normalize as N
-from wearline.plans import normalize, pipeline
+from wearline.plans import normalize, pipeline, telemetry
 from wearline.schema import SENSORS
 from wearline.sources.tables import ENGINE_CYCLES_SCHEMA
 
@@ -46,3 +46,7 @@ def test_regimes_without_fitted_rows_have_no_scaler(spark):
 def test_regime_scaling_shuffles_telemetry_once(spark, fleet, fixed_plans):
     centroids = spark.createDataFrame([(0, 0.0, 0.0, 100.0), (1, 10.0, 0.0, 100.0)], "op_cluster int, c1 double, c2 double, c3 double")
     assert _reads_of_readings(normalize.regime_scale(spark, fleet, centroids)) == 1
+
+
+def test_past_statistics_shuffle_telemetry_once(spark, fleet, fixed_plans):
+    assert _reads_of_readings(telemetry.causal_degradation_index(spark, fleet)) == 1

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import features as FE
 from ..operators import labels as L
-from ..operators.sequence import Sequence, positioned_current_rows
+from ..operators.sequence import Sequence, bucket_of, positioned_current_rows
 from ..schema import CYCLE_KEY, INFORMATIVE_SENSORS as S, MACHINE, RUL_CAP, SENSORS, SEQUENCE_LENGTH
 from ..schema import SPECTRAL_SENSORS
 from ..sources import tables as T
@@ -94,7 +94,8 @@ def degradation_index_global(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def causal_degradation_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Degradation index that only knows a machine's past, for training features that don't leak its future."""
-    rows = T.load_current_rows(spark, sf_dir).select(*CYCLE_KEY, *S)
+    raw = T.read_engine_cycles(spark, sf_dir).filter("cycle IS NOT NULL")
+    rows = T.clustered_current_rows(raw, bucket_of("cycle")).select(*CYCLE_KEY, "_bucket", *S)
     return FE.causal_degradation_index(rows).select(*CYCLE_KEY, "causal_index")
 
 
