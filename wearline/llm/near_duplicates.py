@@ -28,7 +28,7 @@ from wearline.session import materialize
 COUNTERS = 2**17
 MAPS = 4
 #: N-grams that a task counts at once.
-BLOCK_NGRAMS = 4_000_000
+BLOCK_NGRAMS = 1_000_000
 #: Pairs that a task compares with the same text before another task gets its own copy of the text.
 PAIRS_PER_COPY = 200
 #: N-grams in more documents than this may count as common: they come last in the order without an exact count.
