@@ -51,10 +51,7 @@ def _rolling(spark: SparkSession, sf_dir: str, kind: str) -> DataFrame:
 
 
 def rolling_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
-    seq = _sequence(_ordered_rows(spark, sf_dir), max(WINDOWS) - 1)
-    cols = [FE.rolling_mean_col(s, seq, k).alias(f"{s}_m{k}") for s in S for k in WINDOWS]
-    wide = seq.finish(seq.df.select(*CYCLE_KEY, "pos", *cols))
-    return _long(wide, {f"mean_{k}": "{s}_m" + str(k) for k in WINDOWS})
+    return _rolling(spark, sf_dir, "mean")
 
 
 def rolling_std(spark: SparkSession, sf_dir: str) -> DataFrame:
