@@ -15,7 +15,9 @@ def test_frames_end_at_the_first_row_of_each_machine(spark, kind):
     rows["a"], rows["b"] = rng.normal(500, 1, len(rows)), 641.82
     rows.loc[rng.random(len(rows)) < 0.1, "a"] = np.nan
     table = spark.createDataFrame(rows).withColumn("a", FE.F.nanvl("a", FE.F.lit(None).cast("double")))
-    found = FE.rolling(Sequence(table, 29, chunk_rows=40), ["a", "b"], kind).toPandas().sort_values(["unit_id", "cycle"])
+    seq = Sequence(table, 29, chunk_rows=40)
+    found = seq.finish(FE.add_rolling_slopes(seq, seq.df, ["a", "b"], name="{s}_{k}")) if kind == "slope" else FE.rolling(seq, ["a", "b"], kind)
+    found = found.toPandas().sort_values(["unit_id", "cycle"])
 
     def expected(values: np.ndarray) -> float:
         known = values[~np.isnan(values)]
