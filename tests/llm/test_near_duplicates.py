@@ -2,10 +2,11 @@
 
 import itertools
 import random
+import tracemalloc
 
 import pytest
 
-from wearline.llm.near_duplicates import keep_one_of_each, similar_texts
+from wearline.llm.near_duplicates import keep_one_of_each, ngram_sets, similar_texts
 
 
 def shingles(text: str | None, n: int) -> set:
@@ -61,3 +62,12 @@ def test_one_of_each_group_stays(spark, texts):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_texts(docs).count() == 0 and keep_one_of_each(docs).count() == 0
+
+
+def test_memory_for_hashing_does_not_follow_the_texts():
+    texts = [" ".join(f"w{k * j % 997}" for j in range(2000)) for k in range(500)]
+    tracemalloc.start()
+    sets = ngram_sets(texts, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(sets) == 500 and sum(map(len, texts)) > 4_000_000 and peak < 50_000_000

@@ -22,11 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.shared import ARRAYS, broadcast_if_small, connected_components, packed_arrays, sum_arrays
-from wearline.llm.words import mix, slices, word_hashes
+from wearline.llm.words import mix, slices, text_parts, word_hashes
 from wearline.session import materialize
 
 COUNTERS = 2**17
 MAPS = 4
+#: Characters that are hashed at once; hashing takes some fifty times their size in memory.
+HASHED_CHARS = 250_000
 #: N-grams that a task counts at once.
 BLOCK_NGRAMS = 1_000_000
 #: Pairs that a task compares with the same text before another task gets its own copy of the text.
@@ -41,22 +43,23 @@ def ngram_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
     Words are split at white space, A-Z in lower case. A text with fewer than ``n`` words is one n-gram;
     one without words has none.
     """
-    words, begins = word_hashes(texts, None)
-    rolled = np.zeros(len(words), np.uint64)
-    for k in range(n):
-        ahead = words[k:]
-        rolled[: len(ahead)] = mix(rolled[: len(ahead)] * np.uint64(0x9E3779B97F4A7C15) + ahead)
     sets = []
-    for a, b in zip(begins[:-1], begins[1:], strict=True):
-        if b - a >= n:
-            sets.append(np.unique(rolled[a: b - n + 1]))
-        elif b > a:
-            whole = np.array([b - a], np.uint64)
-            for k in range(a, b):
-                whole = mix(whole * np.uint64(0x9E3779B97F4A7C15) + words[k: k + 1])
-            sets.append(whole)
-        else:
-            sets.append(np.zeros(0, np.uint64))
+    for part in slices(texts, HASHED_CHARS):
+        words, begins = word_hashes(texts[part])
+        rolled = np.zeros(len(words), np.uint64)
+        for k in range(n):
+            ahead = words[k:]
+            rolled[: len(ahead)] = mix(rolled[: len(ahead)] * np.uint64(0x9E3779B97F4A7C15) + ahead)
+        for a, b in zip(begins[:-1], begins[1:], strict=True):
+            if b - a >= n:
+                sets.append(np.unique(rolled[a: b - n + 1]))
+            elif b > a:
+                whole = np.array([b - a], np.uint64)
+                for k in range(a, b):
+                    whole = mix(whole * np.uint64(0x9E3779B97F4A7C15) + words[k: k + 1])
+                sets.append(whole)
+            else:
+                sets.append(np.zeros(0, np.uint64))
     return sets
 
 
@@ -154,9 +157,9 @@ def _described(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordB
     """Size, signature and parity maps of each text's set; then, in rows of their own, how many texts fall on each counter."""
     total, schema = np.zeros(COUNTERS, np.int64), None
     for batch in batches:
-        keys, rows = batch.column(0), batch.column(1).to_pylist()
-        for part in slices(rows):
-            sets = ngram_sets(rows[part], n)
+        keys = batch.column(0)
+        for part, rows in text_parts(batch.column(1)):
+            sets = ngram_sets(rows, n)
             total += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS)
             numbers = [[s.sum(dtype=np.uint64).view(np.int64), mix(s).sum(dtype=np.uint64).view(np.int64), *parity_maps(s)] for s in sets]
             columns = [keys[part], pa.array([len(s) for s in sets], pa.int32()), *map(pa.array, np.array(numbers, np.int64).T.copy())]
@@ -181,9 +184,9 @@ def _postings(texts: DataFrame, nodes: DataFrame, counters: np.ndarray, n: int,
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, rows = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-            for part in slices(rows, 2_000_000):
-                sets = ngram_sets(rows[part], n)
+            keys = batch.column(0).to_numpy()
+            for part, rows in text_parts(batch.column(1), 2_000_000):
+                sets = ngram_sets(rows, n)
                 grams, owners = np.concatenate(sets), np.repeat(keys[part], [len(s) for s in sets])
                 rare = ~last.value[_counter(grams)]
                 (block, number), owners = _keys(grams[rare], blocks), owners[rare]
@@ -217,10 +220,9 @@ def _postings(texts: DataFrame, nodes: DataFrame, counters: np.ndarray, n: int,
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column(1).to_pylist()
-            for part in slices(rows):
+            for part, rows in text_parts(batch.column(1)):
                 found = []
-                for grams in ngram_sets(rows[part], n):
+                for grams in ngram_sets(rows, n):
                     some = grams[last.value[_counter(grams)]]
                     some = some[np.lexsort((some, order.value[_counter(some)]))]
                     ahead = len(grams) - (percent * len(grams) + 99) // 100 + 1 - (len(grams) - len(some))
@@ -273,9 +275,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [batch.column(k).to_pylist() for k in (2, 3)]
-            for part in slices(rows[0], 300_000):
-                left, right = (ngram_sets(r[part], n) for r in rows)
+            for part, rows in text_parts(batch.column(2), 300_000):
+                left, right = ngram_sets(rows, n), ngram_sets(batch.column(3)[part].to_pylist(), n)
                 shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right, strict=True)]
                 good = [100 * s >= percent * (len(x) + len(y) - s) for s, x, y in zip(shared, left, right, strict=True)]
                 yield batch.select([0, 1])[part].filter(pa.array(good, pa.bool_()))

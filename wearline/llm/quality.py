@@ -11,10 +11,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearline.llm.words import text_parts
+
 FEATURES = [
     "log_bytes", "log_words", "word_length", "longest_word", "upper_share", "digit_share", "space_share", "stop_share",
     "comma_share", "symbol_share", "wide_share", "distinct_word_share", "distinct_line_share", "words_per_line",
@@ -124,13 +126,15 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000
              .groupBy("doc_id").agg(F.max("quality").alias("quality")))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"],
-                                "x": [text_statistics(t) for t in batch["text"]]})
+            for part, texts in text_parts(batch.column("text")):
+                x = pa.array([text_statistics(t) for t in texts], pa.list_(pa.float64()))
+                ids, quality = batch.column("doc_id")[part].cast(pa.int64()), batch.column("quality")[part].cast(pa.int32())
+                yield pa.record_batch({"doc_id": ids, "quality": quality, "x": x})
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .mapInPandas(measure, "doc_id long, quality int, x array<double>").toPandas().sort_values("doc_id", kind="stable"))
+            .mapInArrow(measure, "doc_id long, quality int, x array<double>").toPandas().sort_values("doc_id", kind="stable"))
     x = np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), len(FEATURES))
     return fit_trees(x, rows["quality"].to_numpy(dtype=float))
 
@@ -143,10 +147,12 @@ def score_quality(docs: DataFrame, model: BoostedTrees, text: str = "text", out:
     fields = [f for f in docs.schema if f.name != out]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + f", `{out}` double"
     names = [f.name for f in fields]
+    at = names.index(text)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.array([text_statistics(t) for t in batch[text]], dtype=float).reshape(len(batch), len(FEATURES))
-            yield batch[names].assign(**{out: model.predict(x)})
+            for part, texts in text_parts(batch.column(at)):
+                x = np.array([text_statistics(t) for t in texts], dtype=float)
+                yield pa.RecordBatch.from_arrays([*batch[part].columns, pa.array(model.predict(x))], names=[*names, out])
 
-    return docs.select(*names).mapInPandas(score, schema)
+    return docs.select(*names).mapInArrow(score, schema)

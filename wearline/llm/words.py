@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 2**64)
@@ -77,6 +80,17 @@ def slices(texts: list[str | None], chars: int = 1_000_000) -> Iterator[slice]:
         yield slice(begin, len(texts))
 
 
+def text_parts(column: pa.Array, size: int = 1_000_000) -> Iterator[tuple[slice, list[str | None]]]:
+    """Parts of a column with their texts, about ``size`` bytes at a time.
+
+    A batch of long texts takes several times its size as Python strings, so only one part is held as such.
+    """
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy().astype(np.int64) + 1
+    edges = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1, append=-1))
+    for begin, end in pairwise(edges.tolist()):
+        yield slice(begin, end), column[begin:end].to_pylist()
+
+
 class HashTable:
     """Numbers 0, 1, 2, ... for distinct non-zero hashes, looked up for a whole array at once."""
 
