@@ -1,5 +1,7 @@
 """Window features, operating regimes and tree ensembles against plain versions, and a whole training run."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -45,6 +47,20 @@ def test_regimes_cost_as_little_as_the_true_ones(spark):
     assert cost(found[found["dataset_id"] == "b"][["c1", "c2", "c3"]].to_numpy()) <= 1.01 * min(map(cost, pairs))
 
 
+def test_histograms_need_little_more_memory_than_the_rows():
+    rng = np.random.default_rng(4)
+    nodes, bins = rng.integers(0, 4, 20_000), rng.integers(0, HT.BINS, (50, 20_000)).astype(np.uint8)
+    pull, curve = rng.normal(size=20_000), rng.random(20_000)
+    tracemalloc.start()
+    sums = HT._histograms(nodes, bins, (pull, curve), 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * bins.nbytes and sums.shape == (4, 2, 50, HT.BINS)
+    for node, feature, cut in ((0, 0, 0), (3, 49, 31), (2, 7, 12)):
+        here = (nodes == node) & (bins[feature] == cut)
+        assert sums[node, :, feature, cut] == pytest.approx([pull[here].sum(), curve[here].sum()])
+
+
 def test_trees_split_where_a_full_search_does(spark, tmp_path):
     """Made-up rows of two datasets; the first split must be the best of all features and cuts."""
     rng = np.random.default_rng(9)
